@@ -80,16 +80,24 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return stage4.withColumn("reason", reason)
 
 
+def _keep(parsed: DataFrame, events: bool, cols: list) -> DataFrame:
+    # A plain filter on the decoded columns would be pushed below the
+    # projections and re-run the JSON parse once per referenced field. A
+    # generator that emits zero or one row per message keeps the parse in one
+    # projection, evaluated once per message.
+    row = F.struct(*cols, F.col("reason").alias("_reason"))
+    wanted = (lambda x: x["_reason"].isNull()) if events else (lambda x: x["_reason"].isNotNull())
+    return parsed.select(F.inline(F.filter(F.array(row), wanted))).drop("_reason")
+
+
 def events_of(parsed: DataFrame) -> DataFrame:
     """Usable events of ``parse_messages`` output, in the fixed event layout."""
-    return parsed.where(F.col("reason").isNull()).select(*META_COLUMNS, *PAYLOAD_FIELDS)
+    return _keep(parsed, True, META_COLUMNS + PAYLOAD_FIELDS)
 
 
 def quarantine_of(parsed: DataFrame) -> DataFrame:
     """Messages that cannot become events, with the first reason that applies."""
-    return parsed.where(F.col("reason").isNotNull()).select(
-        *META_COLUMNS, "reason", F.col("value_text").alias("value")
-    )
+    return _keep(parsed, False, META_COLUMNS + ["reason", F.col("value_text").alias("value")])
 
 
 def decode_order_messages(messages: DataFrame) -> DataFrame:
