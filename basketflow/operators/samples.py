@@ -86,24 +86,47 @@ def random_negatives(sampled: DataFrame, profiles: DataFrame, stats: DataFrame,
     """The ``k`` catalog products with the smallest draw key per user, then favourites dropped.
 
     Dropped draws are not replaced. With ``shared`` the key omits the user,
-    so everyone draws the same products. The catalog is scanned per user in
-    one pass that keeps only the two smallest keys, never sorting it.
+    so everyone draws the same products. Every user must key the whole
+    catalog, which is fixed in size and checked against a row bound; it is
+    shipped once to each executor, and each task keys it for its own users
+    with a running two-smallest selection, emitting only the draws.
     """
-    users = sampled.select("user_id").join(_favourites(profiles), "user_id")
-    catalog = bounded_broadcast(stats.select("product_id", "product_name"), CATALOG_POOL_ROWS)
-    with_pool = _attach_pool(users, catalog)
-    key = _hash_item(seed, "random", shared)
-    empty = F.array().cast("array<struct<k:string,product_id:bigint,product_name:string>>")
-
-    def keep_smallest(acc, p):
-        item = F.array(F.struct(key(p).alias("k"), p["product_id"].alias("product_id"), p["product_name"].alias("product_name")))
-        return F.slice(F.array_sort(F.concat(acc, item)), 1, k)
-
-    best = F.aggregate("_pool", empty, keep_smallest)
-    picks = with_pool.select("user_id", "_fav", F.explode(best).alias("p"))
-    return picks.where(~F.array_contains("_fav", F.col("p.product_name"))).select(
-        "user_id", "p.product_id", "p.product_name", F.lit(0).alias("label")
-    )
+    spark = sampled.sparkSession
+    catalog_df = stats.select("product_id", "product_name")
+    if catalog_df.limit(CATALOG_POOL_ROWS + 1).count() > CATALOG_POOL_ROWS:
+        raise ValueError("catalog exceeds the bound for per-user draws")
+    catalog = [(int(r.product_id), r.product_name) for r in catalog_df.toLocalIterator()]
+    shipped = spark.sparkContext.broadcast(catalog)
+    # A top-n sample sits in one partition; spread the keying work over the cluster.
+    spread = max(spark.sparkContext.defaultParallelism, 1)
+    users = sampled.select("user_id").join(_favourites(profiles), "user_id").repartition(spread, "user_id")
+    prefix = f"{seed}:random:"
+
+    def draw(batches):
+        import hashlib
+        import heapq
+
+        import pandas as pd
+
+        items = shipped.value
+        for pdf in batches:
+            out_u, out_p, out_n = [], [], []
+            for user, fav in zip(pdf["user_id"], pdf["_fav"]):
+                head = prefix if shared else f"{prefix}{int(user)}:"
+                best = heapq.nsmallest(
+                    k, items, key=lambda it: hashlib.md5(f"{head}{it[0]}".encode("utf-8")).hexdigest()
+                )
+                favs = set(fav) if fav is not None else set()
+                for pid, name in best:
+                    if name not in favs:
+                        out_u.append(int(user))
+                        out_p.append(pid)
+                        out_n.append(name)
+            yield pd.DataFrame({"user_id": out_u, "product_id": out_p, "product_name": out_n,
+                                "label": [0] * len(out_u)})
+
+    schema = "user_id long, product_id long, product_name string, label int"
+    return users.mapInPandas(draw, schema).select("user_id", "product_id", "product_name", F.col("label").cast("int"))
 
 
 def training_set(positives: DataFrame, popular_neg: DataFrame, random_neg: DataFrame,

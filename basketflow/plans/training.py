@@ -86,8 +86,10 @@ def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training set with ``split``, written once so every later step sees the same rows."""
+    pairs_path = session.run_folder(spark, "training-set")
+    training_set(spark, data_dir).write.parquet(pairs_path)
     path = session.run_folder(spark, "training-split")
-    features.stratified_split(training_set(spark, data_dir)).write.parquet(path)
+    features.stratified_split(spark.read.parquet(pairs_path)).write.parquet(path)
     return spark.read.parquet(path)
 
 
