@@ -190,21 +190,28 @@ def product_stats(lines: DataFrame) -> DataFrame:
     """Product mart: labels of the latest line, sales, reach, reorder rate, mean cart position.
 
     Labels come from the product's row with the latest ``event_time``; among
-    tied rows the greatest (product_name, aisle, department).
+    tied rows the greatest (product_name, aisle, department). The counts are
+    one hash aggregate with fixed-width buffers; the labels are then picked
+    among just the rows at each product's latest time (a join to one row per
+    product), so no sort-based aggregate runs over all lines.
     """
     agg = lines.groupBy("product_id").agg(
-        F.max(F.struct("event_time", "product_name", "aisle", "department")).alias("_latest"),
+        F.max("event_time").alias("_latest_t"),
         F.count(F.lit(1)).alias("sales"),
         F.count_distinct("user_id").alias("customer_count"),
         F.count_distinct("order_id").alias("order_count"),
         F.sum("reordered").alias("_re"),
         F.sum("add_to_cart_order").alias("_pos"),
     )
-    return agg.select(
+    latest = lines.select("product_id", "event_time", "product_name", "aisle", "department").join(
+        agg.select("product_id", F.col("_latest_t").alias("event_time")), ["product_id", "event_time"]
+    )
+    labels = latest.groupBy("product_id").agg(F.max(F.struct("product_name", "aisle", "department")).alias("_l"))
+    return agg.join(labels, "product_id").select(
         "product_id",
-        F.col("_latest.product_name").alias("product_name"),
-        F.col("_latest.aisle").alias("aisle"),
-        F.col("_latest.department").alias("department"),
+        F.col("_l.product_name").alias("product_name"),
+        F.col("_l.aisle").alias("aisle"),
+        F.col("_l.department").alias("department"),
         "sales",
         "customer_count",
         "order_count",
