@@ -128,3 +128,25 @@ def recommendation_quality(recs: DataFrame, good: float = 0.5, medium: float = 0
     )
     grade = F.when(F.col("mean_score") > good, "good").when(F.col("mean_score") > medium, "medium").otherwise("poor")
     return agg.withColumn("grade", grade)
+
+
+def _candidate_fallback_sql() -> str:
+    from basketflow.operators import marts
+
+    return """
+WITH ps AS (""" + marts.PRODUCT_STATS_SQL + """),
+prof AS (""" + marts.CUSTOMER_PROFILES_SQL + """),
+sets AS (SELECT user_id, departments[1:3] AS deps FROM prof),
+n_all AS (SELECT count(*) AS n FROM ps)
+SELECT s.user_id,
+       least(1000, CASE WHEN len(s.deps) = 0 THEN (SELECT n FROM n_all)
+                        ELSE (SELECT count(*) FROM ps WHERE list_contains(s.deps, ps.department)) END)::BIGINT
+         AS department_candidates,
+       least(1000, CASE WHEN len(s.deps) = 0 THEN (SELECT n FROM n_all)
+                        ELSE (SELECT count(*) FROM ps WHERE list_contains(s.deps, ps.department)) END) < 100
+         AS used_fallback
+FROM sets s
+"""
+
+
+CANDIDATE_FALLBACK_SQL = _candidate_fallback_sql()

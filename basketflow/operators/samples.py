@@ -169,3 +169,10 @@ def label_balance(train: DataFrame) -> DataFrame:
 
 def names_for_training(stats: DataFrame) -> DataFrame:
     return product_ops.resolve_product_names(stats)
+
+
+SAMPLE_CUSTOMERS_SQL = """
+WITH users AS (SELECT DISTINCT user_id FROM order_lines)
+SELECT user_id, (row_number() OVER (ORDER BY md5('42:customers:' || CAST(user_id AS VARCHAR)), user_id))::INT AS draw_rank
+FROM users ORDER BY draw_rank LIMIT 3000
+"""
