@@ -176,3 +176,44 @@ WITH users AS (SELECT DISTINCT user_id FROM order_lines)
 SELECT user_id, (row_number() OVER (ORDER BY md5('42:customers:' || CAST(user_id AS VARCHAR)), user_id))::INT AS draw_rank
 FROM users ORDER BY draw_rank LIMIT 3000
 """
+
+
+def _training_ctes() -> str:
+    from basketflow.operators import marts
+
+    return (
+        "WITH ps AS (" + marts.PRODUCT_STATS_SQL + "),\n"
+        "prof AS (" + marts.CUSTOMER_PROFILES_SQL + "),\n"
+        "sampled AS (" + SAMPLE_CUSTOMERS_SQL + "),\n"
+        "names AS (SELECT product_name, arg_max(product_id, (sales, -product_id)) AS product_id FROM ps GROUP BY product_name)\n"
+    )
+
+
+POSITIVE_SAMPLES_SQL = _training_ctes() + """,
+fav AS (SELECT user_id, favourite_rank, name FROM (
+          SELECT user_id, unnest(top_products) AS name, generate_subscripts(top_products, 1) AS favourite_rank
+          FROM prof WHERE user_id IN (SELECT user_id FROM sampled))
+        WHERE favourite_rank BETWEEN 2 AND 4)
+SELECT fav.user_id, fav.favourite_rank::INT AS favourite_rank, names.product_id, names.product_name, 1::INT AS label
+FROM fav JOIN names ON names.product_name = fav.name
+"""
+
+POPULAR_NEGATIVES_SQL = _training_ctes() + """,
+pool AS (SELECT product_id, product_name FROM ps ORDER BY sales DESC, product_id LIMIT 200),
+cand AS (SELECT s.user_id, pool.product_id, pool.product_name,
+                row_number() OVER (PARTITION BY s.user_id
+                  ORDER BY md5('42:popular:' || CAST(s.user_id AS VARCHAR) || ':' || CAST(pool.product_id AS VARCHAR))) AS r
+         FROM sampled s JOIN prof p ON p.user_id = s.user_id CROSS JOIN pool
+         WHERE NOT list_contains(coalesce(p.top_products, []), pool.product_name))
+SELECT user_id, product_id, product_name, 0::INT AS label FROM cand WHERE r <= 2
+"""
+
+RANDOM_NEGATIVES_SQL = _training_ctes() + """,
+cand AS (SELECT s.user_id, ps.product_id, ps.product_name,
+                row_number() OVER (PARTITION BY s.user_id
+                  ORDER BY md5('42:random:' || CAST(s.user_id AS VARCHAR) || ':' || CAST(ps.product_id AS VARCHAR))) AS r
+         FROM sampled s CROSS JOIN ps)
+SELECT c.user_id, c.product_id, c.product_name, 0::INT AS label
+FROM cand c JOIN prof p ON p.user_id = c.user_id
+WHERE c.r <= 2 AND NOT list_contains(coalesce(p.top_products, []), c.product_name)
+"""
