@@ -217,3 +217,41 @@ SELECT c.user_id, c.product_id, c.product_name, 0::INT AS label
 FROM cand c JOIN prof p ON p.user_id = c.user_id
 WHERE c.r <= 2 AND NOT list_contains(coalesce(p.top_products, []), c.product_name)
 """
+
+
+def _training_set_sql() -> str:
+    from basketflow.operators import marts
+
+    def body(sql: str) -> str:
+        return "(" + sql + ")"
+
+    return (
+        "WITH ps AS (" + marts.PRODUCT_STATS_SQL + "),\n"
+        "prof AS (" + marts.CUSTOMER_PROFILES_SQL + "),\n"
+        "pairs AS (\n"
+        "  SELECT user_id, product_id, product_name, 'positive' AS source, label FROM " + body(POSITIVE_SAMPLES_SQL) + "\n"
+        "  UNION ALL SELECT user_id, product_id, product_name, 'popular', label FROM " + body(POPULAR_NEGATIVES_SQL) + "\n"
+        "  UNION ALL SELECT user_id, product_id, product_name, 'random', label FROM " + body(RANDOM_NEGATIVES_SQL) + ")\n"
+        """SELECT p.user_id, p.product_id, p.product_name, p.source,
+       CAST(prof.order_count AS DOUBLE) AS order_count, CAST(prof.avg_basket AS DOUBLE) AS avg_basket,
+       CAST(prof.reorder_rate AS DOUBLE) AS customer_reorder_rate, CAST(ps.sales AS DOUBLE) AS product_sales,
+       CAST(ps.avg_cart_position AS DOUBLE) AS avg_cart_position, CAST(p.label AS INTEGER) AS label
+FROM pairs p LEFT JOIN prof ON prof.user_id = p.user_id LEFT JOIN ps ON ps.product_id = p.product_id
+"""
+    )
+
+
+TRAINING_SET_SQL = _training_set_sql()
+
+LABEL_BALANCE_SQL = "WITH t AS (" + TRAINING_SET_SQL + """)
+SELECT CAST(count_if(label = 1) AS BIGINT) AS positives, CAST(count_if(label = 0) AS BIGINT) AS negatives,
+       CASE WHEN count(*) > 0 THEN 100.0 * count_if(label = 1) / count(*) END AS positive_pct,
+       CAST(count_if(label = 1) AS DOUBLE) / greatest(count_if(label = 0), 1) AS ratio
+FROM t
+"""
+
+STRATIFIED_SPLIT_SQL = "WITH t AS (" + TRAINING_SET_SQL + """),
+k AS (SELECT *, md5('42:split:' || CAST(user_id AS VARCHAR) || ':' || CAST(product_id AS VARCHAR) || ':' || source) AS key FROM t),
+r AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY key) AS rn, count(*) OVER (PARTITION BY label) AS n FROM k)
+SELECT user_id, product_id, source, label, CASE WHEN rn <= ceil(0.2 * n) THEN 'test' ELSE 'train' END AS split FROM r
+"""
