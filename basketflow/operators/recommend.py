@@ -150,3 +150,30 @@ FROM sets s
 
 
 CANDIDATE_FALLBACK_SQL = _candidate_fallback_sql()
+
+
+def _candidates_sql() -> str:
+    from basketflow.operators import marts
+
+    return """
+WITH ps AS (""" + marts.PRODUCT_STATS_SQL + """),
+prof AS (""" + marts.CUSTOMER_PROFILES_SQL + """),
+sets AS (SELECT user_id, departments[1:3] AS deps FROM prof),
+top_all AS (SELECT product_id, row_number() OVER (ORDER BY sales DESC, product_id) AS r FROM ps QUALIFY r <= 1000),
+own AS (SELECT s.user_id, ps.product_id,
+               row_number() OVER (PARTITION BY s.user_id ORDER BY ps.sales DESC, ps.product_id) AS r,
+               count(*) OVER (PARTITION BY s.user_id) AS n
+        FROM sets s JOIN ps ON list_contains(s.deps, ps.department) WHERE len(s.deps) > 0)
+SELECT user_id, CAST(r AS INTEGER) AS candidate_rank, product_id, false AS used_fallback
+FROM own WHERE n >= 100 AND r <= 1000
+UNION ALL
+SELECT s.user_id, CAST(g.r AS INTEGER), g.product_id, true
+FROM sets s CROSS JOIN top_all g
+WHERE len(s.deps) > 0 AND (SELECT count(*) FROM ps WHERE list_contains(s.deps, ps.department)) < 100
+UNION ALL
+SELECT s.user_id, CAST(g.r AS INTEGER), g.product_id, (SELECT least(count(*), 1000) FROM ps) < 100
+FROM sets s CROSS JOIN top_all g WHERE len(s.deps) = 0
+"""
+
+
+RECOMMENDATION_CANDIDATES_SQL = _candidates_sql()
