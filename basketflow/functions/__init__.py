@@ -7,10 +7,9 @@ from basketflow.functions.columns import (
     rounded_ratio,
     utc_midnight,
 )
-from basketflow.functions.ranking import bounded_broadcast, global_rank, rank_top
+from basketflow.functions.ranking import global_rank, rank_top
 
 __all__ = [
-    "bounded_broadcast",
     "date_range_predicate",
     "draw_key",
     "global_rank",

@@ -11,23 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Above this many rows a top-n is ranked with a distributed sort instead of a
-# single merge of per-task candidates.
-TOP_N_MERGE_LIMIT = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
-
-    A larger input is returned unmarked, so the planner falls back to a
-    shuffled join (and adaptive execution may still broadcast it if it proves
-    small at run time).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def global_rank(df: DataFrame, order_cols: list, name: str = "rank") -> DataFrame:
     """Number all rows 1..N in the order of ``order_cols`` without a single-task window.
 
@@ -58,11 +41,10 @@ def global_rank(df: DataFrame, order_cols: list, name: str = "rank") -> DataFram
 
 def rank_top(df: DataFrame, order_cols: list, n: int | None, name: str = "rank") -> DataFrame:
     """The first ``n`` rows in the order of ``order_cols``, numbered 1..n (all rows if ``n`` is None)."""
-    if n is not None and n <= TOP_N_MERGE_LIMIT:
-        top = df.orderBy(*order_cols).limit(n)
-        return top.withColumn(name, F.row_number().over(Window.orderBy(*order_cols)))
-    ranked = global_rank(df, order_cols, name)
-    return ranked if n is None else ranked.where(F.col(name) <= n)
+    if n is None:
+        return global_rank(df, order_cols, name)
+    top = df.orderBy(*order_cols).limit(n)
+    return top.withColumn(name, F.row_number().over(Window.orderBy(*order_cols)))
 
 
 def rank_within(df: DataFrame, keys: list, order_cols: list[Column], n: int | None, name: str = "rank") -> DataFrame:

@@ -11,12 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.functions import bounded_broadcast
 from basketflow.schemas import FACT_COLUMNS, UNKNOWN_LABEL
 
-# The catalog does not grow with the order volume; a dimension beyond this many
-# rows is joined with a shuffle instead of a broadcast.
-CATALOG_BROADCAST_ROWS = 2_000_000
 
 HEADER_VALUE_COLUMNS = [
     "user_id",
@@ -35,9 +31,7 @@ def product_dimension(products: DataFrame, aisles: DataFrame, departments: DataF
     Among the remaining rows of one product id, the one whose
     (product_name, aisle_id, department_id) sorts first wins, NULL names last.
     """
-    joined = products.join(bounded_broadcast(aisles, CATALOG_BROADCAST_ROWS), "aisle_id").join(
-        bounded_broadcast(departments, CATALOG_BROADCAST_ROWS), "department_id"
-    )
+    joined = products.join(aisles, "aisle_id").join(departments, "department_id")
     best = F.min(
         F.struct(
             F.col("product_name").isNull().alias("_name_null"),
@@ -60,10 +54,8 @@ def product_dimension(products: DataFrame, aisles: DataFrame, departments: DataF
 
 def catalog_orphans(products: DataFrame, aisles: DataFrame, departments: DataFrame) -> DataFrame:
     """Catalog rows the product dimension drops, with ``missing_aisle`` or ``missing_department``."""
-    a = bounded_broadcast(aisles.select("aisle_id", F.lit(True).alias("_aisle_ok")), CATALOG_BROADCAST_ROWS)
-    d = bounded_broadcast(
-        departments.select("department_id", F.lit(True).alias("_dept_ok")), CATALOG_BROADCAST_ROWS
-    )
+    a = aisles.select("aisle_id", F.lit(True).alias("_aisle_ok"))
+    d = departments.select("department_id", F.lit(True).alias("_dept_ok"))
     flagged = products.join(a, "aisle_id", "left").join(d, "department_id", "left")
     reason = F.when(F.col("_aisle_ok").isNull(), "missing_aisle").when(
         F.col("_dept_ok").isNull(), "missing_department"
@@ -122,26 +114,24 @@ def header_as_of(events: DataFrame, headers: DataFrame) -> DataFrame:
     return best.select(*event_cols, *_unpack_version("_best"))
 
 
-def to_fact_rows(enriched: DataFrame, dim: DataFrame, unknown_label: str = UNKNOWN_LABEL) -> DataFrame:
-    """Fact rows from events that already carry their header columns.
+def to_fact_rows(enriched: DataFrame, dim: DataFrame, unknown_label: str = UNKNOWN_LABEL, keep: list[str] = ()) -> DataFrame:
+    """Fact rows from events that already carry their header columns, after the event columns ``keep``.
 
     The product labels come from a left join to the product dimension; a
     product that is missing there, or has a NULL name, gets ``unknown_label``
     three times.
     """
-    d = bounded_broadcast(
-        dim.select(
-            "product_id",
-            F.col("product_name").alias("_pname"),
-            F.col("aisle").alias("_aisle"),
-            F.col("department").alias("_dept"),
-        ),
-        CATALOG_BROADCAST_ROWS,
+    d = dim.select(
+        "product_id",
+        F.col("product_name").alias("_pname"),
+        F.col("aisle").alias("_aisle"),
+        F.col("department").alias("_dept"),
     )
     j = enriched.join(d, "product_id", "left")
     known = F.col("_pname").isNotNull()
     eval_set = F.col("eval_set")
     return j.select(
+        *keep,
         F.col("timestamp").alias("event_time"),
         F.col("order_id").cast("long"),
         F.coalesce(F.col("user_id"), F.lit(0)).cast("long").alias("user_id"),
@@ -159,10 +149,11 @@ def to_fact_rows(enriched: DataFrame, dim: DataFrame, unknown_label: str = UNKNO
     )
 
 
-def enrich_events(events: DataFrame, headers: DataFrame, dim: DataFrame, unknown_label: str = UNKNOWN_LABEL) -> DataFrame:
+def enrich_events(events: DataFrame, headers: DataFrame, dim: DataFrame, unknown_label: str = UNKNOWN_LABEL,
+                  keep: list[str] = ()) -> DataFrame:
     """Batch enrichment: each event with its order's current header, whatever its ``loaded_at``."""
     latest = latest_order_headers(headers).drop("versions", "loaded_at")
-    return to_fact_rows(events.join(latest, "order_id", "inner"), dim, unknown_label)
+    return to_fact_rows(events.join(latest, "order_id", "inner"), dim, unknown_label, keep)
 
 
 def enrich_events_as_of(events: DataFrame, headers: DataFrame, dim: DataFrame, unknown_label: str = UNKNOWN_LABEL) -> DataFrame:

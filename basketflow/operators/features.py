@@ -17,30 +17,16 @@ from basketflow.functions import draw_key, global_rank
 from basketflow.schemas import BASE_FEATURES, FEATURE_NAMES
 
 
-# Up to this many rows the split ranks within each label with a window (two
-# tasks); larger sets use one distributed sort.
-WINDOW_SPLIT_ROWS = 2_000_000
-
-
 def stratified_split(pairs: DataFrame, seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
     """Add ``split``: within each label, the first ceil(fraction x rows) by draw key are 'test'.
 
     The order is the MD5 of ``'<seed>:split:<user_id>:<product_id>:<source>'``.
-    Large sets get their positions from one distributed sort (no per-label
-    single task), and a two-row table of label counts gives each label's
-    start and cut.
+    Positions come from one distributed sort (no per-label single task), and a
+    two-row table of label counts gives each label's start and cut.
     """
     keyed = pairs.withColumn("_key", draw_key(seed, "split", "user_id", "product_id", "source"))
     counts = pairs.groupBy("label").agg(F.count(F.lit(1)).alias("_n"))
     ties = [F.col(c).asc() for c in pairs.columns]
-    if pairs.limit(WINDOW_SPLIT_ROWS + 1).count() <= WINDOW_SPLIT_ROWS:
-        # A sample of bounded size: rank within each label directly.
-        w = Window.partitionBy("label").orderBy(F.col("_key").asc(), *ties)
-        within = keyed.withColumn("_rank", F.row_number().over(w)).join(
-            F.broadcast(counts.select("label", F.ceil(F.col("_n") * F.lit(test_fraction)).alias("_cut"))), "label"
-        )
-        split = F.when(F.col("_rank") <= F.col("_cut"), "test").otherwise("train")
-        return within.withColumn("split", split).select(*pairs.columns, "split")
     order = [F.col("label").asc(), F.col("_key").asc()] + ties
     ranked = global_rank(keyed, order, "_pos")
     bounds = counts.select(

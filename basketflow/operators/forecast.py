@@ -38,6 +38,30 @@ def daily_department_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def department_demand_weekly(lines: DataFrame) -> DataFrame:
+    """Lines and orders per department, aisle and week (from Monday), 0 in weeks without lines.
+
+    Every pair has a row for every week from the first to the last of the
+    table, so restocking sees quiet weeks too.
+    """
+    pair = ["department", "aisle"]
+    weekly = lines.groupBy(*pair, F.to_date(F.date_trunc("week", "event_time")).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("lines"), F.countDistinct("order_id").alias("order_count")
+    )
+    bounds = lines.agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).select(
+        *[F.to_date(F.date_trunc("week", c)).alias(c) for c in ("lo", "hi")]
+    ).first()
+    if bounds["lo"] is None:
+        return weekly
+    weeks = F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]), F.expr("INTERVAL 7 DAY"))
+    grid = lines.select(*pair).distinct().select(*pair, F.explode(weeks).alias("week_start"))
+    same = [F.col(f"g.{c}").eqNullSafe(F.col(f"w.{c}")) for c in [*pair, "week_start"]]
+    return grid.alias("g").join(weekly.alias("w"), same, "left").select(
+        "g.department", "g.aisle", "g.week_start",
+        F.coalesce("lines", F.lit(0)).alias("lines"), F.coalesce("order_count", F.lit(0)).alias("order_count"),
+    )
+
+
 DAILY_DEPARTMENT_LINES_SQL = """
 WITH daily AS (SELECT department, CAST(timezone('UTC', event_time) AS DATE) AS event_date, count(*) AS lines
                FROM order_lines GROUP BY 1, 2),

@@ -42,6 +42,26 @@ def with_basket_size(lines: DataFrame) -> DataFrame:
     ).select("event_time", "order_id", "user_id", "product_id", "add_to_cart_order", "basket_size")
 
 
+def customer_reorder_intervals(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per customer: orders, median days between them, and the share that reorders something.
+
+    ``headers`` has one current row per order; orders without a customer are
+    left out. Lines are first reduced to one row per order.
+    """
+    baskets = lines.groupBy("order_id").agg(F.max("reordered").alias("_again"))
+    orders = headers.where(F.col("user_id").isNotNull()).join(baskets, "order_id", "left")
+    again = F.count_if(F.col("_again") == 1)
+    return orders.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.median("days_since_prior_order").alias("median_days"),
+        F.count("_again").alias("orders_with_lines"),
+        again.alias("_reordering"),
+    ).select(
+        "user_id", "order_count", "median_days", "orders_with_lines",
+        rounded_ratio(F.col("_reordering") * 100, "orders_with_lines").alias("reorder_pct"),
+    )
+
+
 WITH_BASKET_SIZE_SQL = """
 SELECT event_time, order_id, user_id, product_id, add_to_cart_order,
        (count(*) OVER (PARTITION BY order_id))::BIGINT AS basket_size

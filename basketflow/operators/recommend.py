@@ -55,7 +55,7 @@ def recommendation_candidates(profiles: DataFrame, stats: DataFrame, minimum: in
     """(user_id, candidate_rank, product_id, used_fallback) for every profile."""
     sets = _department_sets(profiles, SET_DEPARTMENTS)
     per_set, sizes = _set_candidates(sets, stats, max_candidates)
-    small = sizes.where(F.col("_available") < minimum).select("_set")
+    small = sizes.where(F.least("_available", F.lit(max_candidates)) < minimum).select("_set")
     usable = per_set.join(small, "_set", "left_anti")
     # Customers with no departments use the whole catalog, which is the
     # global list; so do customers whose set is too small.

@@ -4,10 +4,9 @@ Positives are a customer's favourite product names ranked 2 to 4 (rank 1 is
 skipped on purpose), resolved to products. Negatives are drawn from the 200
 best sellers and from the whole catalog. Every draw orders candidates by the
 MD5 of a text built from the seed, the purpose and the ids, so draws are
-repeatable and independent of partitioning. The candidate pools are bounded
-(200 products, and the fixed-size catalog), so each customer row carries the
-pool as one array and picks its draws with array functions: no pair rows are
-materialised and no join fans out.
+repeatable and independent of partitioning. Customers meet the candidates as
+arrays (the 200 best sellers, or a chunk of the catalog) and pick their draws
+with array functions, so no customer-product pair rows are materialised.
 """
 
 from __future__ import annotations
@@ -16,12 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions import draw_key, rank_top
-from basketflow.functions.ranking import bounded_broadcast
+from basketflow.functions.ranking import rank_within
 from basketflow.operators import products as product_ops
 
-# The product catalog does not grow with the order volume; this bounds the
-# pool array that each sampled customer scans.
-CATALOG_POOL_ROWS = 2_000_000
+# Products that a user keys in one row.
+CHUNK_PRODUCTS = 1000
 
 
 def sample_customers(profiles: DataFrame, n: int | None = 3000, seed: int = 42) -> DataFrame:
@@ -86,47 +84,22 @@ def random_negatives(sampled: DataFrame, profiles: DataFrame, stats: DataFrame,
     """The ``k`` catalog products with the smallest draw key per user, then favourites dropped.
 
     Dropped draws are not replaced. With ``shared`` the key omits the user,
-    so everyone draws the same products. Every user must key the whole
-    catalog, which is fixed in size and checked against a row bound; it is
-    shipped once to each executor, and each task keys it for its own users
-    with a running two-smallest selection, emitting only the draws.
+    so everyone draws the same products. Each user has to key the whole
+    catalog. It is cut into chunks of bounded size, a user meets each chunk in
+    one row and keeps its ``k`` smallest, and the chunks' winners are ranked.
     """
-    spark = sampled.sparkSession
-    catalog_df = stats.select("product_id", "product_name")
-    if catalog_df.limit(CATALOG_POOL_ROWS + 1).count() > CATALOG_POOL_ROWS:
-        raise ValueError("catalog exceeds the bound for per-user draws")
-    catalog = [(int(r.product_id), r.product_name) for r in catalog_df.toLocalIterator()]
-    shipped = spark.sparkContext.broadcast(catalog)
-    # A top-n sample sits in one partition; spread the keying work over the cluster.
-    spread = max(spark.sparkContext.defaultParallelism, 1)
-    users = sampled.select("user_id").join(_favourites(profiles), "user_id").repartition(spread, "user_id")
-    prefix = f"{seed}:random:"
-
-    def draw(batches):
-        import hashlib
-        import heapq
-
-        import pandas as pd
-
-        items = shipped.value
-        for pdf in batches:
-            out_u, out_p, out_n = [], [], []
-            for user, fav in zip(pdf["user_id"], pdf["_fav"]):
-                head = prefix if shared else f"{prefix}{int(user)}:"
-                best = heapq.nsmallest(
-                    k, items, key=lambda it: hashlib.md5(f"{head}{it[0]}".encode("utf-8")).hexdigest()
-                )
-                favs = set(fav) if fav is not None else set()
-                for pid, name in best:
-                    if name not in favs:
-                        out_u.append(int(user))
-                        out_p.append(pid)
-                        out_n.append(name)
-            yield pd.DataFrame({"user_id": out_u, "product_id": out_p, "product_name": out_n,
-                                "label": [0] * len(out_u)})
-
-    schema = "user_id long, product_id long, product_name string, label int"
-    return users.mapInPandas(draw, schema).select("user_id", "product_id", "product_name", F.col("label").cast("int"))
+    chunks = F.lit(1 + stats.count() // CHUNK_PRODUCTS)
+    catalog = stats.groupBy(F.pmod(F.xxhash64("product_id"), chunks).alias("_chunk")).agg(
+        F.collect_list(F.struct("product_id", "product_name")).alias("_items")
+    )
+    users = sampled.select("user_id", F.explode(F.sequence(F.lit(0).cast("long"), chunks.cast("long") - 1)).alias("_chunk"))
+    key = _hash_item(seed, "random", shared)
+    keyed = F.transform("_items", lambda p: F.struct(key(p).alias("_key"), p["product_id"].alias("product_id"), p["product_name"].alias("product_name")))
+    best = users.join(catalog, "_chunk").select("user_id", F.inline(F.slice(F.array_sort(keyed), 1, k)))
+    drawn = rank_within(best, ["user_id"], [F.col("_key").asc()], k).join(_favourites(profiles), "user_id")
+    return drawn.where(~F.coalesce(F.array_contains("_fav", F.col("product_name")), F.lit(False))).select(
+        "user_id", "product_id", "product_name", F.lit(0).alias("label")
+    )
 
 
 def training_set(positives: DataFrame, popular_neg: DataFrame, random_neg: DataFrame,

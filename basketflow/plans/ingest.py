@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketflow import session
 from basketflow.operators import enrich
+from basketflow.schemas import FACT_COLUMNS
 from basketflow.sources import facts, messages, tables
 from basketflow.sources.store import VersionedTable
 
@@ -48,7 +49,7 @@ def enrich_order_lines(spark: SparkSession, data_dir: str, facts_dir: str | None
     rows = enrich.enrich_events(events, tables.order_headers(spark, data_dir), dim)
     out = facts_dir or session.run_folder(spark, "facts")
     facts.append_facts(rows, out)
-    return facts.read_facts(spark, out).drop("event_date")
+    return facts.read_facts(spark, out).select(*FACT_COLUMNS)
 
 
 def reject_unmatched_events(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
@@ -75,7 +76,7 @@ def replay_rejected_events(spark: SparkSession, data_dir: str, work_dir: str | N
     store.write(enrich.unmatched_events(events, headers))
     recovered_dir = f"{work}/facts"
     replay_into(spark, store, headers, enrich.product_dimension(*tables.catalog(spark, data_dir)), recovered_dir)
-    return facts.read_facts(spark, recovered_dir).drop("event_date")
+    return facts.read_facts(spark, recovered_dir).select(*FACT_COLUMNS)
 
 
 def replay_into(spark: SparkSession, rejects: VersionedTable, headers: DataFrame, dim: DataFrame, facts_dir: str) -> int:
@@ -91,5 +92,4 @@ def replay_into(spark: SparkSession, rejects: VersionedTable, headers: DataFrame
     facts.append_facts(rows, facts_dir, batch_id=batch)
     remaining = current.join(recoverable.select(*keys), keys, "left_anti")
     rejects.write(remaining)
-    written = spark.read.parquet(facts_dir).where(F.col("batch_id") == batch)
-    return written.count()
+    return facts.read_facts(spark, facts_dir).where(F.col("batch_id") == batch).count()

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow import session
 from basketflow.operators import marts
+from basketflow.operators.enrich import latest_order_headers
 from basketflow.sources import tables
 from basketflow.sources.store import VersionedTable, upsert
 
@@ -20,22 +20,6 @@ MART_KEYS = {
     "patterns": ["pattern_id"],
 }
 
-# Columns that the facts feed into the marts; the refresh scans only these.
-MART_INPUT_COLUMNS = [
-    "event_time",
-    "order_id",
-    "user_id",
-    "order_number",
-    "dow",
-    "hour",
-    "product_id",
-    "add_to_cart_order",
-    "reordered",
-    "product_name",
-    "aisle",
-    "department",
-]
-
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
@@ -74,6 +58,11 @@ def temporal_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.temporal_patterns(_lines(spark, data_dir))
 
 
+def customer_reorder_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    headers = latest_order_headers(tables.order_headers(spark, data_dir))
+    return marts.customer_reorder_intervals(headers, _lines(spark, data_dir))
+
+
 def profile_store(spark: SparkSession, root: str, seed: DataFrame | None) -> VersionedTable:
     """The customer-profile store at ``root``, started from ``seed`` when it has no version yet."""
     store = VersionedTable(spark, root)
@@ -106,30 +95,26 @@ def refresh_marts(spark: SparkSession, data_dir: str, stores_dir: str | None = N
                   refreshed_at: dt.datetime | None = None) -> DataFrame:
     """The hourly mart job; returns the refresh record (mart, rows, refreshed_at).
 
-    The needed fact columns are scanned once and kept (memory, spilling to
-    disk); all four marts are computed from that copy. Each mart is upserted
+    Each mart reads only the fact columns it needs. It is upserted
     by key into its versioned store; the record is written only after all
     four upserts succeeded, so a failure leaves no record.
     """
     root = stores_dir or session.run_folder(spark, "marts")
     at = refreshed_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    lines = _lines(spark, data_dir).select(*MART_INPUT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        computed = {
-            "customers": marts.customer_profiles(lines),
-            "products": marts.product_stats(lines),
-            "departments": marts.department_performance(lines),
-            "patterns": marts.temporal_patterns(lines),
-        }
-        counts = {}
-        seed = tables.stored_profiles(spark, data_dir)
-        store = profile_store(spark, f"{root}/customers", seed)
-        counts["customers"] = merge_profiles(store, computed["customers"], at)["new_rows"]
-        for name in ("products", "departments", "patterns"):
-            mart = computed[name].withColumn("updated_at", F.lit(at).cast("timestamp"))
-            counts[name] = upsert(VersionedTable(spark, f"{root}/{name}"), mart, MART_KEYS[name])["new_rows"]
-    finally:
-        lines.unpersist()
+    lines = _lines(spark, data_dir)
+    computed = {
+        "customers": marts.customer_profiles(lines),
+        "products": marts.product_stats(lines),
+        "departments": marts.department_performance(lines),
+        "patterns": marts.temporal_patterns(lines),
+    }
+    counts = {}
+    seed = tables.stored_profiles(spark, data_dir)
+    store = profile_store(spark, f"{root}/customers", seed)
+    counts["customers"] = merge_profiles(store, computed["customers"], at)["new_rows"]
+    for name in ("products", "departments", "patterns"):
+        mart = computed[name].withColumn("updated_at", F.lit(at).cast("timestamp"))
+        counts[name] = upsert(VersionedTable(spark, f"{root}/{name}"), mart, MART_KEYS[name])["new_rows"]
     record = spark.createDataFrame(
         [(name, int(counts[name]), at) for name in ("customers", "products", "departments", "patterns")],
         "mart string, rows long, refreshed_at timestamp",

@@ -30,27 +30,56 @@ def candidate_fallback(spark: SparkSession, data_dir: str, minimum: int = recomm
     return recommend.candidate_fallback(profiles, stats, minimum)
 
 
-def _scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    folder = training.train_bundle(spark, data_dir)["folder"]
+def _scores(spark: SparkSession, data_dir: str, model_dir: str | None = None,
+            user_ids: list[int] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Scores of the candidates of all customers, or of ``user_ids``, and the product mart."""
+    folder = model_dir or training.train_bundle(spark, data_dir)["folder"]
     fitted, _ = model.load_model(spark, folder)
     profiles, core, stats = _marts(spark, data_dir)
-    cands = recommend.recommendation_candidates(profiles, stats)
-    path = session.run_folder(spark, "scores")
-    recommend.score_pairs(fitted, cands, profiles, core, stats).write.parquet(path)
-    return spark.read.parquet(path), stats
+    if user_ids is not None:
+        chosen = spark.createDataFrame([(int(u),) for u in set(user_ids)], "user_id long")
+        profiles, core = (df.join(chosen, "user_id", "left_semi") for df in (profiles, core))
+    candidates = recommend.recommendation_candidates(profiles, stats)
+    return recommend.score_pairs(fitted, candidates, profiles, core, stats), stats
 
 
-def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scores(spark, data_dir)[0]
+def score_pairs(spark: SparkSession, data_dir: str, model_dir: str | None = None, user_ids: list[int] | None = None) -> DataFrame:
+    return _scores(spark, data_dir, model_dir, user_ids)[0]
 
 
-def recommend_products(spark: SparkSession, data_dir: str, n: int = 10, out_dir: str | None = None) -> DataFrame:
-    """Top ``n`` recommendations for every customer, written as a table keyed by (user_id, rank)."""
-    scores, stats = _scores(spark, data_dir)
+def recommend_products(spark: SparkSession, data_dir: str, n: int = 10, out_dir: str | None = None,
+                       model_dir: str | None = None, user_ids: list[int] | None = None) -> DataFrame:
+    """Top ``n`` recommendations per customer, written as a table keyed by (user_id, rank).
+
+    ``model_dir`` names a saved model; without it one is trained first.
+    ``user_ids`` limits the work to these customers.
+    """
+    scores, stats = _scores(spark, data_dir, model_dir, user_ids)
     out = out_dir or session.run_folder(spark, "recommendations")
     recommend.recommend(scores, stats, n).write.parquet(out)
     return spark.read.parquet(out)
 
 
-def recommendation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return recommend.recommendation_quality(recommend_products(spark, data_dir))
+def recommend_for_customers(spark: SparkSession, data_dir: str, user_ids: list[int] | None = None, n: int = 10,
+                            model_dir: str | None = None) -> DataFrame:
+    """Serve recommendations from the stored profiles and a saved model.
+
+    Profiles are taken as they stand in ``stored_profiles``; ids without one
+    give no rows, and no ``user_ids`` means every stored profile. Without
+    ``model_dir`` a model is trained and saved first, as there is none to load.
+    """
+    session.prepare(spark)
+    session.ensure_checkpoint_dir(spark)
+    fitted, _ = model.load_model(spark, model_dir or training.train_bundle(spark, data_dir)["folder"])
+    profiles = tables.stored_profiles(spark, data_dir)
+    if user_ids is not None:
+        chosen = spark.createDataFrame([(int(u),) for u in set(user_ids)], "user_id long")
+        profiles = profiles.join(chosen, "user_id", "left_semi")
+    stats = marts.product_stats(tables.order_lines(spark, data_dir)).checkpoint()
+    core = profiles.select("user_id", "order_count", "item_count", "avg_basket", "reorder_rate")
+    candidates = recommend.recommendation_candidates(profiles, stats)
+    return recommend.recommend(recommend.score_pairs(fitted, candidates, profiles, core, stats), stats, n)
+
+
+def recommendation_quality(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    return recommend.recommendation_quality(recommend_products(spark, data_dir, model_dir=model_dir))

@@ -15,10 +15,6 @@ from basketflow import session
 from basketflow.operators import features, marts, model, products, samples
 from basketflow.sources import tables
 
-# Bundles trained in this process, by data folder and sample parameters, so
-# that evaluation and serving queries reuse one fit.
-_BUNDLES: dict = {}
-
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
@@ -112,10 +108,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_bundle(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> dict:
-    """Train, evaluate and save; returns paths and the fitted objects (cached per data folder)."""
-    cached = _BUNDLES.get(data_dir)
-    if cached is not None and model_dir is None:
-        return cached
+    """Train on the current facts, evaluate, and save everything under ``model_dir``."""
     rows = split_rows(spark, data_dir)
     params = features.fit_feature_params(spark, rows)
     fitted, seconds = model.fit(rows.where(F.col("split") == "train"), params)
@@ -124,12 +117,23 @@ def train_bundle(spark: SparkSession, data_dir: str, model_dir: str | None = Non
     model.score(fitted, rows).write.parquet(scored_path)
     scored = spark.read.parquet(scored_path)
     metrics = model.classification_metrics(scored, seconds).first().asDict()
-    auc = model.roc_auc(scored.where(F.col("split") == "test")).first()["auc"]
-    metrics["auc"] = auc
-    meta = model.save_model(spark, fitted, params, metrics, folder)
-    bundle = {"folder": folder, "scored": scored, "metrics": metrics, "meta": meta, "fit_seconds": seconds}
-    _BUNDLES[data_dir] = bundle
-    return bundle
+    metrics["auc"] = model.roc_auc(scored.where(F.col("split") == "test")).first()["auc"]
+    model.save_model(spark, fitted, params, metrics, folder)
+    return saved_bundle(spark, folder) | {"metrics": metrics}
+
+
+def saved_bundle(spark: SparkSession, folder: str) -> dict:
+    """The model saved in ``folder``, with its metadata and scored evaluation rows."""
+    fitted, meta = model.load_model(spark, folder)
+    return {
+        "folder": folder, "model": fitted, "meta": meta, "scored": spark.read.parquet(f"{folder}/evaluation"),
+        "fit_seconds": meta.first()["train_time"],
+    }
+
+
+def _bundle(spark: SparkSession, data_dir: str, model_dir: str | None) -> dict:
+    """The model saved in ``model_dir``; without a folder, one trained now."""
+    return saved_bundle(spark, model_dir) if model_dir else train_bundle(spark, data_dir)
 
 
 def train_reorder_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -137,23 +141,22 @@ def train_reorder_model(spark: SparkSession, data_dir: str, model_dir: str | Non
     return train_bundle(spark, data_dir, model_dir)["meta"]
 
 
-def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = train_bundle(spark, data_dir)
+def classification_metrics(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    b = _bundle(spark, data_dir, model_dir)
     return model.classification_metrics(b["scored"], b["fit_seconds"])
 
 
-def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.roc_auc(train_bundle(spark, data_dir)["scored"].where(F.col("split") == "test"))
+def roc_auc(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    return model.roc_auc(_bundle(spark, data_dir, model_dir)["scored"].where(F.col("split") == "test"))
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.confusion(train_bundle(spark, data_dir)["scored"].where(F.col("split") == "test"))
+def confusion_matrix(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    return model.confusion(_bundle(spark, data_dir, model_dir)["scored"].where(F.col("split") == "test"))
 
 
-def fit_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.fit_diagnosis(classification_metrics(spark, data_dir))
+def fit_diagnosis(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    return model.fit_diagnosis(classification_metrics(spark, data_dir, model_dir))
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted, _ = model.load_model(spark, train_bundle(spark, data_dir)["folder"])
-    return model.feature_importance(spark, fitted)
+def feature_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    return model.feature_importance(spark, _bundle(spark, data_dir, model_dir)["model"])

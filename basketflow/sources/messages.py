@@ -20,7 +20,8 @@ TIME_FIELD = "event_time"
 PAYLOAD_FIELDS = ID_FIELDS + INT_FIELDS + [TIME_FIELD]
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
+_FULL_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 REASONS = ("malformed", "missing_order_id", "missing_product_id", "bad_id")
 
@@ -41,7 +42,16 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     stage1 = messages.select(
         *META_COLUMNS,
         F.make_valid_utf8(text).alias("value_text"),
-        F.when(F.is_valid_utf8(text), F.try_parse_json(text)).alias("_payload"),
+        # The parser stops after the first value. Inside an array that ends with
+        # a mark, anything that follows the payload shows.
+        F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))).alias("_framed"),
+    ).select(
+        *META_COLUMNS,
+        "value_text",
+        F.when(
+            (F.try_variant_get("_framed", "$[1]", "string") == "end") & F.variant_get("_framed", "$[2]", "variant").isNull(),
+            F.variant_get("_framed", "$[0]", "variant"),
+        ).alias("_payload"),
     )
     stage2 = stage1.select(
         *META_COLUMNS,
@@ -67,7 +77,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         )
     ts_text = F.when(_field_type(TIME_FIELD) == "STRING", F.try_variant_get(f"_v_{TIME_FIELD}", "$", "string"))
     decoded.append(
-        F.when(F.col("is_object"), F.date_trunc("millisecond", F.try_to_timestamp(ts_text))).alias(TIME_FIELD)
+        F.when(F.col("is_object"), F.date_trunc("millisecond", F.when(ts_text.rlike(_FULL_DATE), F.try_to_timestamp(ts_text)))).alias(TIME_FIELD)
     )
     stage4 = stage3.select(*META_COLUMNS, "value_text", "is_object", *decoded)
 

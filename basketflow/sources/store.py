@@ -9,13 +9,18 @@ always complete. Nothing is ever deleted.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 class VersionedTable:
-    """A table at ``root`` with versions ``root/v=<n>`` and a log at ``root/_log``."""
+    """A table at ``root``: one folder per version, and a log at ``root/_log`` that names them.
+
+    Every write gets a folder of its own. One that was interrupted before its
+    log row leaves a folder that nobody reads, and blocks nothing.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -39,13 +44,12 @@ class VersionedTable:
 
     def read(self) -> DataFrame | None:
         """The newest complete version, or None if the table has none."""
-        v = self.latest_version()
-        if v is None:
-            return None
-        return self.spark.read.parquet(f"{self.root}/v={v}")
+        log = self._log()
+        newest = None if log is None else log.agg(F.max_by("folder", "version").alias("folder")).first()["folder"]
+        return None if newest is None else self.spark.read.parquet(f"{self.root}/{newest}")
 
     def history(self) -> DataFrame | None:
-        """The version log: version, committed_at, rows, inserted, changed."""
+        """The version log: version, folder, committed_at, rows, inserted, changed."""
         return self._log()
 
     def read_or_empty(self, schema) -> DataFrame:
@@ -57,23 +61,25 @@ class VersionedTable:
         """Write ``df`` as the next version and log it once the data is complete."""
         current = self.latest_version()
         version = 1 if current is None else current + 1
-        df.write.mode("errorifexists").parquet(f"{self.root}/v={version}")
+        folder = f"v{version}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(f"{self.root}/{folder}")
         entry = self.spark.createDataFrame(
-            [(version, dt.datetime.now(dt.timezone.utc), rows, inserted, changed)],
-            "version long, committed_at timestamp, rows long, inserted long, changed long",
+            [(version, folder, dt.datetime.now(dt.timezone.utc), rows, inserted, changed)],
+            "version long, folder string, committed_at timestamp, rows long, inserted long, changed long",
         )
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return version
 
 
-def merge_by_key(old: DataFrame | None, new: DataFrame, key: list[str]) -> DataFrame:
+def merge_by_key(old: DataFrame, new: DataFrame, key: list[str], compare: list[str]) -> DataFrame:
     """Rows of ``new``, plus the rows of ``old`` whose key is not in ``new``.
 
+    ``_change`` says what happened to each row: inserted, changed (one of
+    ``compare`` differs from the stored value), same or kept.
+
     Columns that only ``old`` has keep their old values for matched keys and
     are NULL for new keys. One shuffled full outer join on the key.
     """
-    if old is None:
-        return new
     old_only = [c for c in old.columns if c not in new.columns and c not in key]
     new_cols = [c for c in new.columns if c not in key]
     o = old.select(*key, *[F.col(c).alias(f"_old_{c}") for c in old.columns if c not in key], F.lit(True).alias("_in_old"))
@@ -88,13 +94,16 @@ def merge_by_key(old: DataFrame | None, new: DataFrame, key: list[str]) -> DataF
             out.append(F.when(in_new, F.col(f"_new_{c}")).alias(c))
     for c in old_only:
         out.append(F.col(f"_old_{c}").alias(c))
-    flags = [
-        F.when(F.col("_in_new") & F.col("_in_old").isNull(), "inserted")
-        .when(F.col("_in_new") & F.col("_in_old"), "matched")
-        .otherwise("kept")
-        .alias("_change")
-    ]
-    return j.select(*out, *flags)
+    differs = F.lit(False)
+    for c in compare:
+        differs = differs | ~F.col(f"_new_{c}").eqNullSafe(F.col(f"_old_{c}"))
+    change = (
+        F.when(F.col("_in_new").isNull(), "kept")
+        .when(F.col("_in_old").isNull(), "inserted")
+        .when(differs, "changed")
+        .otherwise("same")
+    )
+    return j.select(*out, change.alias("_change"))
 
 
 def upsert(store: VersionedTable, new: DataFrame, key: list[str], compare: list[str] | None = None) -> dict:
@@ -107,21 +116,10 @@ def upsert(store: VersionedTable, new: DataFrame, key: list[str], compare: list[
     if new.isEmpty():
         return {"inserted": 0, "changed": 0, "rows": None, "new_rows": 0, "version": store.latest_version()}
     old = store.read()
-    merged = merge_by_key(old, new, key)
     if old is None:
-        merged = merged.withColumn("_change", F.lit("inserted"))
+        merged = new.withColumn("_change", F.lit("inserted"))
     else:
-        cols = compare or [c for c in new.columns if c not in key and c in old.columns]
-        o = old.select(*key, *[F.col(c).alias(f"_o_{c}") for c in cols])
-        differs = F.lit(False)
-        for c in cols:
-            differs = differs | ~F.col(c).eqNullSafe(F.col(f"_o_{c}"))
-        merged = (
-            merged.join(o, key, "left")
-            .withColumn("_change", F.when((F.col("_change") == "matched") & differs, "changed")
-                        .when(F.col("_change") == "matched", "same").otherwise(F.col("_change")))
-            .drop(*[f"_o_{c}" for c in cols])
-        )
+        merged = merge_by_key(old, new, key, compare or [c for c in new.columns if c not in key and c in old.columns])
     merged = merged.persist()
     try:
         counts = merged.agg(
