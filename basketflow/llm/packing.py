@@ -21,7 +21,6 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,18 +80,24 @@ def pack_documents(docs: DataFrame, cluster: str | None = None, capacity: int =
         )
         .select("*", F.explode(cuts).alias("start"))
         .withColumns({"text": F.substring("text", F.col("start") + 1, F.lit(capacity)), "start": F.col("start").cast("long")})
+        .withColumn("size", F.length("text").cast("long"))
     )
     count = docs.agg(F.sum(1 + F.floor(F.coalesce(F.length("text"), F.lit(0)) / capacity))).first()[0] or 0
     groups = 1 + count // group_pieces
 
     def pack_group(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("row", "ascending"), ("start", "ascending")])
-        sizes = pc.utf8_length(rows["text"]).to_pylist()
-        placed = pack(sizes, rows["source"].to_pylist(), rows["cluster"].to_pylist(), capacity)
+        # Plain Python orders the pieces: Arrow's own sort uses a thread pool,
+        # which can stall in a worker that has a single thread.
+        columns = {c: rows[c].to_pylist() for c in ("row", "start", "size", "source", "cluster")}
+        order = sorted(range(len(rows)), key=lambda i: (columns["row"][i], columns["start"][i]))
+        sizes, sources, clusters = ([columns[c][i] for i in order] for c in ("size", "source", "cluster"))
+        placed = [(0, 0)] * len(rows)
+        for i, place in zip(order, pack(sizes, sources, clusters, capacity)):
+            placed[i] = place
         group = rows["group"][0].as_py() << 32
         return pa.table({
             "bin_id": pa.array([group + b for b, _ in placed], pa.int64()), "offset": pa.array([o for _, o in placed], pa.int64()),
-            "doc_id": rows["doc_id"], "source": rows["source"], "start": rows["start"], "size": pa.array(sizes, pa.int64()), "text": rows["text"],
+            "doc_id": rows["doc_id"], "source": rows["source"], "start": rows["start"], "size": rows["size"], "text": rows["text"],
         })
 
     return (
