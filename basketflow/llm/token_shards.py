@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import struct
 import uuid
 import zlib
@@ -28,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.fs
 import zstandard
 from pyspark import TaskContext
@@ -41,6 +41,8 @@ from basketflow.sources.tables import read_table
 END_ID = 2
 SHARD_TOKENS = 4_000_000
 PARTITION_BYTES = 64 << 20
+# Characters of text that a task encodes at a time.
+ENCODED_CHARS = 32 << 20
 BLOCK = 512
 MAGIC = b"WMTS"
 NO_ID = -(1 << 63)
@@ -151,45 +153,90 @@ class TokenShard:
         return values
 
 
-class WordCachingEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
+def _bytes_in(*ranges: tuple[int, int]) -> np.ndarray:
+    """Which of the 256 byte values lie in one of ``ranges`` (both ends included)."""
+    values = np.arange(256)
+    return np.logical_or.reduce([(values >= low) & (values <= high) for low, high in ranges])
 
-    Such a tokenizer starts a new piece at a space before a printed character,
-    so a text's ids are those of its parts between such spaces.
+
+class PieceEncoder:
+    """Encodes many texts with a byte-level BPE tokenizer, each distinct piece of text once.
+
+    Such a tokenizer never joins characters across two kinds of places: before
+    a space that a visible character follows, and between an ASCII letter and
+    an ASCII character that is none. Texts are cut there, and a text's ids are
+    those of its pieces.
     """
 
-    BREAK = re.compile(r" (?=\S)")
+    LETTER = _bytes_in((65, 90), (97, 122))
+    NO_LETTER = _bytes_in((0, 127)) & ~LETTER
+    # First bytes of characters that are surely visible: Unicode's spaces start
+    # with 0xC2 or 0xE1 to 0xE3.
+    VISIBLE = _bytes_in((33, 126), (0xC3, 0xE0), (0xE4, 0xF4))
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.limit, self.known = limit, {}
         # A byte-level vocabulary writes each byte as one character.
         size = self.tokenizer.get_vocab_size()
         self.bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
         self.bits = max(1, (size - 1).bit_length())
 
-    def _learn(self, words: list[str]) -> None:
-        for i in range(0, len(words), 1000):
-            part = [" " + w for w in words[i : i + 1000]]
-            ids = np.array(self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, dtype="<u4")
-            ends = np.searchsorted(np.cumsum(self.bytes[ids]), np.cumsum([len(w.encode()) for w in part])) + 1
-            data, start = ids.tobytes(), 0
-            for word, end in zip(words[i : i + 1000], (ends * 4).tolist()):
-                self.known[word] = data[start:end]
-                start = end
-
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > self.limit:
-            self.known = {}
-        parts = [self.BREAK.split(t or "") for t in texts]
-        first = self.tokenizer.encode_batch_fast([p[0] for p in parts], add_special_tokens=False)
-        self._learn(list({w for p in parts for w in p[1:]} - self.known.keys()))
-        known = self.known
-        return [np.array(e.ids, dtype="<u4").tobytes() + b"".join([known[w] for w in p[1:]]) for e, p in zip(first, parts)]
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all pieces, and where in them each piece starts and how many it has."""
+        spaced = np.array([p[0] == 32 and len(p) > 1 and self.VISIBLE[p[1]] for p in pieces], dtype=bool)
+        first, count = np.zeros(len(pieces), np.int32), np.zeros(len(pieces), np.int32)
+        ids, at = [], 0
+        # Pieces that start with a space and a visible character stay apart when joined.
+        joined = np.flatnonzero(spaced)
+        for i in range(0, len(joined), 1000):
+            own = joined[i : i + 1000]
+            part = [pieces[k] for k in own.tolist()]
+            ids += self._encode([b"".join(part).decode()])
+            ends = np.searchsorted(np.cumsum(self.bytes[ids[-1]]), np.cumsum([len(p) for p in part])) + 1
+            count[own] = np.diff(ends, prepend=0)
+            first[own] = at + ends - count[own]
+            at += len(ids[-1])
+        single = np.flatnonzero(~spaced)
+        for i in range(0, len(single), 1000):
+            own = single[i : i + 1000]
+            found = self._encode([pieces[k].decode() for k in own.tolist()])
+            count[own] = [len(f) for f in found]
+            first[own] = at + np.cumsum(count[own]) - count[own]
+            ids += found
+            at += int(count[own].sum())
+        return np.concatenate(ids), first, count
+
+    def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one text after the other, and how many each text has."""
+        raw = [(t or "").encode() for t in texts]
+        sizes = np.array([len(r) for r in raw], dtype=np.int64)
+        data = np.frombuffer(b"".join(raw), np.uint8)
+        if not len(data):
+            return np.zeros(0, np.uint32), np.zeros(len(raw), np.int64)
+        ends = np.cumsum(sizes)
+        starts = ends - sizes
+        cut = data == 32
+        cut[:-1] &= self.VISIBLE[data[1:]]
+        cut[ends[sizes > 0] - 1] = False
+        cut[1:] |= self.LETTER[data[:-1]] & self.NO_LETTER[data[1:]]
+        cut[starts[sizes > 0]] = True
+        places = np.append(np.flatnonzero(cut), len(data))
+        pieces = pa.Array.from_buffers(
+            pa.binary(), len(places) - 1, [None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(data)]
+        ).dictionary_encode()
+        number = pieces.indices.to_numpy()
+        ids, first, count = self._pieces(pieces.dictionary.to_pylist())
+        count = count[number]
+        before = np.concatenate([[0], np.cumsum(count)])
+        source = np.repeat(first[number] - before[:-1].astype(np.int32), count)
+        source += np.arange(len(source), dtype=np.int32)
+        return ids[source], np.diff(before[np.searchsorted(places, np.append(starts, len(data)))])
 
 
 def write_token_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
@@ -201,28 +248,48 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
+    def encoded(parts: Iterator[pd.DataFrame], encode: PieceEncoder) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Tokens with end ids, and rows (id, number of tokens), for some megabytes of text at a time."""
+        ids, texts, held = [], [], 0
+        for part in parts:
+            for doc_id, text in zip(part["id"].tolist(), part["text"].tolist()):
+                ids.append(doc_id)
+                texts.append(text)
+                held += len(text or "")
+                if held >= ENCODED_CHARS:
+                    yield finished(ids, *encode(texts))
+                    ids, texts, held = [], [], 0
+        if ids:
+            yield finished(ids, *encode(texts))
+
+    def finished(ids: list[int], tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.insert(tokens, np.cumsum(counts), end_id), np.column_stack([ids, counts + 1])
+
     def write(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, part = WordCachingEncoder(tokenizer), TaskContext.get().partitionId()
+        encode, part = PieceEncoder(tokenizer), TaskContext.get().partitionId()
         files, root = pyarrow.fs.FileSystem.from_uri(folder)
         files.create_dir(root, recursive=True)
-        end, ids, rows, held, number = struct.pack("<I", end_id), [], [], 0, 0
+        tokens, rows, held, number = [], [], 0, 0
 
         def flush() -> pd.DataFrame:
             name = f"{part:06d}-{number:04d}-{uuid.uuid4().hex[:8]}.tokens"
-            tokens = np.frombuffer(b"".join(ids), "<u4")
+            values = np.concatenate(tokens)
             with files.open_output_stream(f"{root}/{name}") as out:
-                out.write(write_shard(tokens.astype(np.uint16) if encode.bits <= 16 else tokens, np.array(rows), encode.bits))
-            return pd.DataFrame({"name": [name], "part": [part], "number": [number], "tokens": [len(tokens)]})
-
-        for batch in parts:
-            for i in range(0, len(batch), 500):
-                for doc_id, data in zip(batch["id"].tolist()[i : i + 500], encode(batch["text"].tolist()[i : i + 500])):
-                    ids += [data, end]
-                    rows.append((doc_id, len(data) // 4 + 1))
-                    held += rows[-1][1]
-                    if held >= shard_tokens:
-                        yield flush()
-                        ids, rows, held, number = [], [], 0, number + 1
+                out.write(write_shard(values.astype(np.uint16) if encode.bits <= 16 else values, np.concatenate(rows), encode.bits))
+            return pd.DataFrame({"name": [name], "part": [part], "number": [number], "tokens": [len(values)]})
+
+        for ids, docs in encoded(parts, encode):
+            while len(docs):
+                # As many documents as it takes to fill the open shard.
+                ends = np.cumsum(docs[:, 1])
+                n = min(len(docs), int(np.searchsorted(ends, shard_tokens - held)) + 1)
+                size = int(ends[n - 1])
+                tokens.append(ids[:size])
+                rows.append(docs[:n])
+                ids, docs, held = ids[size:], docs[n:], held + size
+                if held >= shard_tokens:
+                    yield flush()
+                    tokens, rows, held, number = [], [], 0, number + 1
         if rows:
             yield flush()
 

@@ -123,10 +123,13 @@ def test_token_shards_round_trip(spark, odd):
     plain = Tokenizer.from_file(path)
     plain.encode_special_tokens = True
     tricky = ["a  b", "a   b c", " lead", "trail ", "x\n  y", "x \n y", "don't, stop...  3.0 ", "é ü ñ", "tab\t tab", "<|endoftext|> a", "  b  c", "\x1c d"]
-    encode = token_shards.WordCachingEncoder(path)
-    for _ in range(2):
-        got = encode([None, *tricky])
-        assert [np.frombuffer(g, "<u4").tolist() for g in got] == [plain.encode(t, add_special_tokens=False).ids for t in ["", *tricky]]
+    rng = random.Random(12)
+    parts = [" ", " ", "\n", "\t", "a", "Bc", "é", "中", "\u3000", "\u00a0", "\u2003", "'", "'s", ".", ",", "7", "²", "_", "\x1c", "\x85", "<|endoftext|>", "\u0301"]
+    tricky += ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(3000)]
+    ids, counts = token_shards.PieceEncoder(path)([None, *tricky, ""])
+    expected = [plain.encode(t, add_special_tokens=False).ids for t in ["", *tricky, ""]]
+    assert counts.tolist() == [len(e) for e in expected]
+    assert ids.tolist() == [i for e in expected for i in e]
     docs, folder = odd.union(docs_of(spark, tricky, range(20, 20 + len(tricky)))), run_folder(spark, "tokens")
     read = token_shards.read_token_shards(token_shards.write_token_shards(docs, folder, path, shard_tokens=1000), folder).orderBy("start").collect()
     assert [r.doc_id for r in read] == sorted((r.doc_id for r in docs.collect()), key=lambda i: -1 if i is None else i)
