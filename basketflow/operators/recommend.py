@@ -1,14 +1,16 @@
 """Serving the reorder model: candidates, fallback, scoring and top-n per customer.
 
 Customers share department sets, so candidates are ranked once per distinct
-set of (up to) three departments, never per customer; customers then join
-their set's list on the set key. The global best sellers serve customers
-without departments and those whose set yields too few candidates.
+set of (up to) three departments, never per customer. A set's list is one row
+that holds the products with their features; customers carry their own, so one
+join brings together all that scoring needs. The global best sellers are the
+list of the empty set: it serves customers without departments and those whose
+set yields too few candidates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions import rank_top
@@ -19,92 +21,90 @@ from basketflow.operators.products import by_sales
 MAX_CANDIDATES = 1000
 MIN_CANDIDATES = 100
 SET_DEPARTMENTS = 3
-
-
-def _department_sets(profiles: DataFrame, k: int) -> DataFrame:
-    """Each profile's first ``k`` departments as a sorted set key (NULL when it has none)."""
-    first = F.slice(F.coalesce("departments", F.array().cast("array<string>")), 1, k)
-    key = F.when(F.size(first) > 0, F.array_sort(F.array_distinct(first)))
-    return profiles.select("user_id", key.alias("_set"))
-
-
-def _set_candidates(sets: DataFrame, stats: DataFrame, max_candidates: int) -> DataFrame:
-    """Top products per distinct department set: (_set, candidate_rank, product_id), and the set's size."""
-    distinct_sets = sets.where(F.col("_set").isNotNull()).select("_set").distinct()
-    members = distinct_sets.select("_set", F.explode("_set").alias("department"))
-    prods = members.join(stats.select("product_id", "department", "sales"), "department")
-    ranked = rank_within(prods, ["_set"], by_sales(), max_candidates, "candidate_rank")
-    sizes = prods.groupBy("_set").agg(F.count(F.lit(1)).alias("_available"))
-    return ranked.select("_set", "candidate_rank", "product_id"), sizes
+# Customers that one copy of a set's list serves; common sets get several copies.
+SET_CUSTOMERS = 5000
+
+
+def _routed(profiles: DataFrame, stats: DataFrame, minimum: int, max_candidates: int) -> DataFrame:
+    """Profiles with ``department_candidates``, ``used_fallback`` and the list that serves them.
+
+    The list is named by ``_list`` (a sorted department set) and ``_copy``;
+    ``_copies`` says how many copies of it there are.
+    """
+    nothing = F.array().cast("array<string>")
+    first = F.slice(F.coalesce("departments", nothing), 1, SET_DEPARTMENTS)
+    keyed = profiles.withColumn("_set", F.array_sort(F.array_distinct(first)))
+    sets = keyed.groupBy("_set").agg(F.count(F.lit(1)).alias("_customers"))
+    per_department = stats.groupBy("department").agg(F.count(F.lit(1)).alias("_products"))
+    sizes = (
+        sets.select("_set", F.explode("_set").alias("department"))
+        .join(per_department, "department").groupBy("_set").agg(F.sum("_products").alias("_available"))
+    )
+    available = F.when(F.size("_set") == 0, F.lit(stats.count())).otherwise(F.coalesce("_available", F.lit(0)))
+    routes = (
+        sets.join(sizes, "_set", "left")
+        .withColumn("department_candidates", F.least(available, F.lit(max_candidates)).cast("long"))
+        .withColumn("used_fallback", F.col("department_candidates") < minimum)
+        .withColumn("_list", F.when(F.col("used_fallback"), nothing).otherwise(F.col("_set")))
+        .withColumn("_copies", F.ceil(F.sum("_customers").over(Window.partitionBy("_list")) / SET_CUSTOMERS).cast("int"))
+        .drop("_customers", "_available")
+    )
+    return keyed.join(routes, "_set").withColumn("_copy", F.pmod(F.xxhash64("user_id"), "_copies").cast("int")).drop("_set")
+
+
+def _candidate_lists(routed: DataFrame, stats: DataFrame, max_candidates: int) -> DataFrame:
+    """The best sellers of every list in use, as one array of ``_candidates`` for each copy."""
+    lists = routed.select("_list", "_copies").distinct()
+    # No list reaches beyond the best sellers of each of its departments.
+    best = rank_within(stats.where("department is not null"), ["department"], by_sales(), max_candidates).drop("rank")
+    own = lists.select("_list", F.explode("_list").alias("department")).join(best, "department")
+    ranked = rank_within(own, ["_list"], by_sales(), max_candidates, "candidate_rank")
+    everything = rank_top(stats, by_sales(), max_candidates, "candidate_rank").withColumn("_list", F.array().cast("array<string>"))
+    columns = ["candidate_rank", "product_id", "product_name", "sales", "avg_cart_position"]
+    gathered = (
+        ranked.select("_list", *columns).unionByName(everything.select("_list", *columns))
+        .groupBy("_list").agg(F.array_sort(F.collect_list(F.struct(*columns))).alias("_candidates"))
+    )
+    return gathered.join(lists, "_list").select(
+        "_list", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("_copy"), "_candidates"
+    )
 
 
 def candidate_fallback(profiles: DataFrame, stats: DataFrame, minimum: int = MIN_CANDIDATES,
                        max_candidates: int = MAX_CANDIDATES) -> DataFrame:
     """Per profile: candidates from its departments (capped) and whether it falls back."""
-    sets = _department_sets(profiles, SET_DEPARTMENTS)
-    _, sizes = _set_candidates(sets, stats, max_candidates)
-    n_all = stats.count()
-    j = sets.join(sizes, "_set", "left")
-    avail = F.when(F.col("_set").isNull(), F.lit(n_all)).otherwise(F.coalesce("_available", F.lit(0)))
-    cand = F.least(avail, F.lit(max_candidates)).cast("long")
-    return j.select("user_id", cand.alias("department_candidates"), (cand < minimum).alias("used_fallback"))
+    return _routed(profiles, stats, minimum, max_candidates).select("user_id", "department_candidates", "used_fallback")
+
+
+def _with_candidates(profiles: DataFrame, stats: DataFrame, minimum: int, max_candidates: int) -> DataFrame:
+    routed = _routed(profiles, stats, minimum, max_candidates)
+    return routed.join(_candidate_lists(routed, stats, max_candidates), ["_list", "_copy"])
 
 
 def recommendation_candidates(profiles: DataFrame, stats: DataFrame, minimum: int = MIN_CANDIDATES,
                               max_candidates: int = MAX_CANDIDATES) -> DataFrame:
     """(user_id, candidate_rank, product_id, used_fallback) for every profile."""
-    sets = _department_sets(profiles, SET_DEPARTMENTS)
-    per_set, sizes = _set_candidates(sets, stats, max_candidates)
-    small = sizes.where(F.least("_available", F.lit(max_candidates)) < minimum).select("_set")
-    usable = per_set.join(small, "_set", "left_anti")
-    # Customers with no departments use the whole catalog, which is the
-    # global list; so do customers whose set is too small.
-    global_top = rank_top(stats.select("product_id", "sales"), by_sales(), max_candidates, "candidate_rank").select(
-        F.col("candidate_rank").cast("int"), "product_id"
-    )
-    routed = sets.join(usable.select("_set").distinct().withColumn("_has", F.lit(True)), "_set", "left")
-    own = routed.where(F.col("_has")).join(usable, "_set").select(
-        "user_id", F.col("candidate_rank").cast("int"), "product_id", F.lit(False).alias("used_fallback")
-    )
-    n_all = stats.count()
-    falls = routed.where(F.col("_has").isNull())
-    fallback_flag = F.when(F.col("_set").isNull(), F.lit(min(n_all, max_candidates) < minimum)).otherwise(True)
-    glob = falls.select("user_id", fallback_flag.alias("used_fallback"), F.lit(1).alias("_one")).join(
-        F.broadcast(global_top.withColumn("_one", F.lit(1))), "_one"
-    ).select("user_id", "candidate_rank", "product_id", "used_fallback")
-    return own.unionByName(glob)
-
-
-def exclude_favourites(pairs: DataFrame, profiles: DataFrame, stats: DataFrame) -> DataFrame:
-    """Pairs whose product name is not among the user's top products (NULL counts as empty)."""
-    favs = profiles.select("user_id", F.coalesce("top_products", F.array().cast("array<string>")).alias("_fav"))
-    names = stats.select("product_id", "product_name")
-    j = pairs.join(favs, "user_id").join(names, "product_id")
-    keep = ~F.coalesce(F.array_contains("_fav", F.col("product_name")), F.lit(False))
-    return j.where(keep).drop("_fav")
-
-
-def serving_rows(pairs: DataFrame, core: DataFrame, stats: DataFrame) -> DataFrame:
-    """Pairs with the five base features, named as in training."""
-    u = core.select(
+    pairs = _with_candidates(profiles, stats, minimum, max_candidates).select("user_id", "used_fallback", F.inline("_candidates"))
+    return pairs.select("user_id", F.col("candidate_rank").cast("int"), "product_id", "used_fallback")
+
+
+def score_pairs(model, profiles: DataFrame, stats: DataFrame, minimum: int = MIN_CANDIDATES,
+                max_candidates: int = MAX_CANDIDATES) -> DataFrame:
+    """P(class 1) for every candidate whose name is not among the customer's top products."""
+    favourite = lambda c: F.coalesce(F.array_contains("top_products", c["product_name"]), F.lit(False))
+    rows = _with_candidates(profiles, stats, minimum, max_candidates).select(
         "user_id",
         F.col("order_count").cast("double").alias("order_count"),
         F.col("avg_basket").cast("double").alias("avg_basket"),
         F.col("reorder_rate").cast("double").alias("customer_reorder_rate"),
+        F.inline(F.filter("_candidates", lambda c: ~favourite(c))),
     )
-    p = stats.select(
-        "product_id",
+    features = rows.select(
+        "user_id", "product_id", "order_count", "avg_basket", "customer_reorder_rate",
         F.col("sales").cast("double").alias("product_sales"),
         F.col("avg_cart_position").cast("double").alias("avg_cart_position"),
     )
-    return pairs.join(u, "user_id", "left").join(p, "product_id", "left")
-
-
-def score_pairs(model, candidates: DataFrame, profiles: DataFrame, core: DataFrame, stats: DataFrame) -> DataFrame:
-    """P(class 1) for every candidate pair that is not already a favourite."""
-    pairs = exclude_favourites(candidates.select("user_id", "product_id"), profiles, stats)
-    rows = serving_rows(pairs.select("user_id", "product_id"), core, stats)
-    return model_ops.score(model, rows).select("user_id", "product_id", "probability")
+    return model_ops.score(model, features).select("user_id", "product_id", "probability")
 
 
 def recommend(scores: DataFrame, stats: DataFrame, n: int = 10) -> DataFrame:

@@ -16,17 +16,16 @@ def _marts(spark: SparkSession, data_dir: str):
     lines = tables.order_lines(spark, data_dir)
     profiles = marts.customer_profiles(lines).checkpoint()
     stats = marts.product_stats(lines).checkpoint()
-    core = profiles.select("user_id", "order_count", "item_count", "avg_basket", "reorder_rate")
-    return profiles, core, stats
+    return profiles, stats
 
 
 def recommendation_candidates(spark: SparkSession, data_dir: str, minimum: int = recommend.MIN_CANDIDATES) -> DataFrame:
-    profiles, _, stats = _marts(spark, data_dir)
+    profiles, stats = _marts(spark, data_dir)
     return recommend.recommendation_candidates(profiles, stats, minimum)
 
 
 def candidate_fallback(spark: SparkSession, data_dir: str, minimum: int = recommend.MIN_CANDIDATES) -> DataFrame:
-    profiles, _, stats = _marts(spark, data_dir)
+    profiles, stats = _marts(spark, data_dir)
     return recommend.candidate_fallback(profiles, stats, minimum)
 
 
@@ -35,12 +34,11 @@ def _scores(spark: SparkSession, data_dir: str, model_dir: str | None = None,
     """Scores of the candidates of all customers, or of ``user_ids``, and the product mart."""
     folder = model_dir or training.train_bundle(spark, data_dir)["folder"]
     fitted, _ = model.load_model(spark, folder)
-    profiles, core, stats = _marts(spark, data_dir)
+    profiles, stats = _marts(spark, data_dir)
     if user_ids is not None:
         chosen = spark.createDataFrame([(int(u),) for u in set(user_ids)], "user_id long")
-        profiles, core = (df.join(chosen, "user_id", "left_semi") for df in (profiles, core))
-    candidates = recommend.recommendation_candidates(profiles, stats)
-    return recommend.score_pairs(fitted, candidates, profiles, core, stats), stats
+        profiles = profiles.join(chosen, "user_id", "left_semi")
+    return recommend.score_pairs(fitted, profiles, stats), stats
 
 
 def score_pairs(spark: SparkSession, data_dir: str, model_dir: str | None = None, user_ids: list[int] | None = None) -> DataFrame:
@@ -76,9 +74,7 @@ def recommend_for_customers(spark: SparkSession, data_dir: str, user_ids: list[i
         chosen = spark.createDataFrame([(int(u),) for u in set(user_ids)], "user_id long")
         profiles = profiles.join(chosen, "user_id", "left_semi")
     stats = marts.product_stats(tables.order_lines(spark, data_dir)).checkpoint()
-    core = profiles.select("user_id", "order_count", "item_count", "avg_basket", "reorder_rate")
-    candidates = recommend.recommendation_candidates(profiles, stats)
-    return recommend.recommend(recommend.score_pairs(fitted, candidates, profiles, core, stats), stats, n)
+    return recommend.recommend(recommend.score_pairs(fitted, profiles, stats), stats, n)
 
 
 def recommendation_quality(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

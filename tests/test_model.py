@@ -112,3 +112,22 @@ def test_fallback_fires_when_minimum_is_raised(spark, small):
     assert cands.where(~F.col("used_fallback")).count() == 0
     per_user = cands.groupBy("user_id").count().agg(F.max("count")).first()[0]
     assert per_user == min(1000, stats.count())
+
+
+def test_candidates_do_not_depend_on_copies_of_a_list(spark, small, monkeypatch):
+    _, profiles, stats = small
+    rows = lambda: sorted(map(tuple, recommend.recommendation_candidates(profiles, stats, minimum=50, max_candidates=80).collect()))
+    whole = rows()
+    monkeypatch.setattr(recommend, "SET_CUSTOMERS", 2)
+    assert rows() == whole
+    sales = {r.product_id: (r.department, -r.sales) for r in stats.collect()}
+    wanted = {r.user_id: set((r.departments or [])[:3]) for r in profiles.collect()}
+    got = {}
+    for user, rank, product, fallback in whole:
+        got.setdefault((user, fallback), []).append(product)
+    assert {user for user, _ in got} == set(wanted)
+    for (user, fallback), products in got.items():
+        own = [p for p in sales if not wanted[user] or sales[p][0] in wanted[user]]
+        assert fallback == (min(len(own), 80) < 50)
+        expected = sorted(sales if fallback else own, key=lambda p: (sales[p][1], p))[:80]
+        assert products == expected
