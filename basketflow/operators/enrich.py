@@ -114,6 +114,19 @@ def header_as_of(events: DataFrame, headers: DataFrame) -> DataFrame:
     return best.select(*event_cols, *_unpack_version("_best"))
 
 
+def _order_values() -> list:
+    """The fact columns that come from an order's header, with their defaults."""
+    eval_set = F.col("eval_set")
+    return [
+        F.coalesce(F.col("user_id"), F.lit(0)).cast("long").alias("user_id"),
+        F.when(eval_set.isNull() | (eval_set == ""), "unknown").otherwise(eval_set).alias("order_type"),
+        F.coalesce(F.col("order_number"), F.lit(0)).cast("int").alias("order_number"),
+        F.coalesce(F.col("order_dow"), F.lit(0)).cast("int").alias("dow"),
+        F.coalesce(F.col("order_hour_of_day"), F.lit(0)).cast("int").alias("hour"),
+        F.coalesce(F.col("days_since_prior_order"), F.lit(0.0)).cast("float").alias("days_since_prior"),
+    ]
+
+
 def to_fact_rows(enriched: DataFrame, dim: DataFrame, unknown_label: str = UNKNOWN_LABEL, keep: list[str] = ()) -> DataFrame:
     """Fact rows from events that already carry their header columns, after the event columns ``keep``.
 
@@ -129,17 +142,11 @@ def to_fact_rows(enriched: DataFrame, dim: DataFrame, unknown_label: str = UNKNO
     )
     j = enriched.join(d, "product_id", "left")
     known = F.col("_pname").isNotNull()
-    eval_set = F.col("eval_set")
     return j.select(
         *keep,
         F.col("timestamp").alias("event_time"),
         F.col("order_id").cast("long"),
-        F.coalesce(F.col("user_id"), F.lit(0)).cast("long").alias("user_id"),
-        F.when(eval_set.isNull() | (eval_set == ""), "unknown").otherwise(eval_set).alias("order_type"),
-        F.coalesce(F.col("order_number"), F.lit(0)).cast("int").alias("order_number"),
-        F.coalesce(F.col("order_dow"), F.lit(0)).cast("int").alias("dow"),
-        F.coalesce(F.col("order_hour_of_day"), F.lit(0)).cast("int").alias("hour"),
-        F.coalesce(F.col("days_since_prior_order"), F.lit(0.0)).cast("float").alias("days_since_prior"),
+        *_order_values(),
         F.col("product_id").cast("long"),
         F.coalesce(F.col("add_to_cart_order"), F.lit(0)).cast("int").alias("add_to_cart_order"),
         F.coalesce(F.col("reordered"), F.lit(0)).cast("int").alias("reordered"),
@@ -156,6 +163,32 @@ def enrich_events(events: DataFrame, headers: DataFrame, dim: DataFrame, unknown
     return to_fact_rows(events.join(latest, "order_id", "inner"), dim, unknown_label, keep)
 
 
+def restate_facts(lines: DataFrame, headers: DataFrame, dim: DataFrame) -> DataFrame:
+    """Stored facts as today's headers and catalog state them, each line once.
+
+    Rows that agree in order, product and cart position are deliveries of one
+    line. The one with the earliest ``event_time`` stays; ties go to the row
+    whose columns sort first in table order, NULLs last. Lines whose order has
+    no header keep their order values, and products that the catalog does not
+    name keep their labels. Restating the result changes nothing.
+    """
+    keys = ["order_id", "product_id", "add_to_cart_order"]
+    others = [c for c in FACT_COLUMNS if c not in keys]
+    # An aggregate reduces copies of a line before the shuffle.
+    order = F.struct(*[x for c in others for x in (F.col(c).isNull().alias(f"_no_{c}"), F.col(c))])
+    once = lines.groupBy(*keys).agg(F.min(order).alias("_first")).select(*keys, *[F.col(f"_first.{c}") for c in others])
+    orders = latest_order_headers(headers).select("order_id", F.struct(*_order_values()).alias("_order"))
+    labels = dim.where(F.col("product_name").isNotNull()).select(
+        "product_id", F.struct("product_name", "aisle", "department").alias("_labels")
+    )
+    current = {f: "_order" for f in ("user_id", "order_type", "order_number", "dow", "hour", "days_since_prior")}
+    current |= {f: "_labels" for f in ("product_name", "aisle", "department")}
+    return once.join(orders, "order_id", "left").join(labels, "product_id", "left").select(*[
+        F.when(F.col(current[c]).isNotNull(), F.col(f"{current[c]}.{c}")).otherwise(F.col(c)).alias(c) if c in current else F.col(c)
+        for c in FACT_COLUMNS
+    ])
+
+
 def enrich_events_as_of(events: DataFrame, headers: DataFrame, dim: DataFrame, unknown_label: str = UNKNOWN_LABEL) -> DataFrame:
     """Live enrichment: each event sees only header versions loaded by its timestamp."""
     return to_fact_rows(header_as_of(events, headers), dim, unknown_label)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +54,27 @@ def enrich_order_lines(spark: SparkSession, data_dir: str, facts_dir: str | None
     return facts.read_facts(spark, out).select(*FACT_COLUMNS)
 
 
+def publish_fact_table(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """Keep stored and newly enriched facts in one table, and return it as SQL users see it.
+
+    Without ``name`` the table gets a new one.
+    """
+    name = name or f"facts_{uuid.uuid4().hex[:12]}"
+    facts.declare_table(_prepared(spark), name, session.run_folder(spark, "fact-table"))
+    facts.append_to_table(tables.order_lines(spark, data_dir), name)
+    facts.append_to_table(enrich_order_lines(spark, data_dir), name)
+    return spark.table(name)
+
+
+def restate_facts(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Bring the stored facts in line with current headers and catalog, as a new version of the table."""
+    _prepared(spark)
+    dim = enrich.product_dimension(*tables.catalog(spark, data_dir))
+    store = VersionedTable(spark, table_dir or session.run_folder(spark, "restated-facts"))
+    store.write(enrich.restate_facts(tables.order_lines(spark, data_dir), tables.order_headers(spark, data_dir), dim))
+    return store.read()
+
+
 def reject_unmatched_events(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
     """Write the events that no header version covers to a replayable table and return them."""
     _prepared(spark)
