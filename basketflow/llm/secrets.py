@@ -8,8 +8,9 @@ scanned, judged and redacted where they are stored, without a shuffle and
 without Python on the executors.
 
 Defined results: null and empty texts hold no findings; a token that stands
-several times in a text is one finding at its first place; repeated rows are
-treated alike; labels of one class only are taken as they are.
+several times in a text is judged at each place by the words before it, and
+redacted everywhere if one place makes it a secret; repeated rows are treated
+alike; labels of one class only are taken as they are.
 """
 
 from __future__ import annotations
@@ -38,18 +39,25 @@ FEATURES = ("length", "digits", "capitals", "transitions", "dictionary", "distin
 
 
 def _candidates(text: Column, path: Column) -> Column:
-    """Array of the distinct candidate tokens with their first place and their features."""
-    placed = F.transform(
-        F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))),
-        lambda token: F.struct(token.alias("token"), F.instr(text, token).alias("position")),
-    )
-    in_context = F.transform(
-        placed,
-        lambda c: F.struct(
-            c["token"].alias("token"), c["position"].alias("position"),
-            F.substring(text, F.greatest(F.lit(1), c["position"] - CONTEXT), F.least(F.lit(CONTEXT), c["position"] - 1)).alias("before"),
-        ),
+    """Array of the candidate tokens, each place with its position, the text before it and its features."""
+    # Each token with the text between it and the token before.
+    pairs = F.filter(
+        F.arrays_zip(F.split(text, CANDIDATE, -1).alias("between"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("token")),
+        lambda pair: pair["token"].isNotNull(),
     )
+    last = lambda *parts: F.substring(F.concat(*parts), -CONTEXT, CONTEXT)
+
+    def place(seen: Column, pair: Column) -> Column:
+        position, before = seen["next"] + F.length(pair["between"]), last(seen["before"], pair["between"])
+        found = F.struct(pair["token"].alias("token"), position.alias("position"), before.alias("before"))
+        return F.struct(
+            (position + F.length(pair["token"])).alias("next"), last(before, pair["token"]).alias("before"),
+            F.concat(seen["places"], F.array(found)).alias("places"),
+        )
+
+    none = F.lit([]).cast("array<struct<token: string, position: int, before: string>>")
+    start = F.struct(F.lit(1).alias("next"), F.lit("").alias("before"), none.alias("places"))
+    in_context = F.aggregate(pairs, start, place, lambda seen: seen["places"])
 
     def features(c: Column) -> Column:
         token, size = c["token"], F.length(c["token"]).cast("double")
@@ -73,7 +81,7 @@ def _candidates(text: Column, path: Column) -> Column:
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """One row for each candidate token: ``doc_id``, ``token``, ``position``, ``before``, ``features``."""
+    """One row for each place of a candidate token: ``doc_id``, ``token``, ``position``, ``before``, ``features``."""
     place = F.col(path).cast("string") if path in docs.columns else F.lit(None).cast("string")
     return docs.select("doc_id", F.inline(_candidates(F.col("text"), place)))
 
@@ -133,7 +141,9 @@ def train_on_documents(docs: DataFrame, sample: int = 20_000) -> RandomForestCla
 
 def redact_secrets(docs: DataFrame, model: RandomForestClassificationModel | float) -> DataFrame:
     """``docs`` with every secret replaced by ``<secret>``; ``n_chars``, if there, follows the text."""
-    text = F.aggregate(_secrets(model, docs), F.col("text"), lambda text, found: F.replace(text, found["token"], F.lit("<secret>")))
+    # Longer tokens first, as a shorter one may be a part of them.
+    found = F.array_distinct(F.transform(_secrets(model, docs), lambda c: F.struct((-F.length(c["token"])).alias("order"), c["token"].alias("token"))))
+    text = F.aggregate(F.array_sort(found), F.col("text"), lambda text, found: F.replace(text, found["token"], F.lit("<secret>")))
     out = docs.withColumn("text", text)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
 

@@ -225,6 +225,17 @@ def test_secrets_are_found_and_redacted(spark, odd):
     assert secrets.train_on_documents(odd.limit(0)) == 0.0
 
 
+def test_each_place_of_a_secret_counts(spark):
+    # Made-up credentials.
+    key, longer = "0f3a9c7be1d24586a0b7", "0f3a9c7be1d24586a0b7c9"
+    text = f'the value {key} was seen, so token = "{key}" \U0001f511 and secret: {longer}'
+    docs = docs_of(spark, [text])
+    places = [(m.group(), m.start() + 1, text[max(0, m.start() - 40) : m.start()]) for m in re.finditer("[0-9a-f]{16,}", text)]
+    assert [tuple(r) for r in secrets.find_candidates(docs).select("token", "position", "before").collect()] == places
+    model = secrets.train_forest(secrets.label_by_format(secrets.find_candidates(docs)))
+    assert secrets.redact_secrets(docs, model).first().text == 'the value <secret> was seen, so token = "<secret>" \U0001f511 and secret: <secret>'
+
+
 def test_toxic_documents_are_rejected(spark, odd):
     rng = random.Random(11)
     texts = [words(rng, 40) + (" zzinsult" + rng.choice(["a", "en", "s"]) if i % 3 == 0 else "") + " " + words(rng, 20) for i in range(600)]
