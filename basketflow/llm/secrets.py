@@ -22,6 +22,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketflow.llm.storage import saved
 from basketflow.sources.tables import read_table
 
 CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
@@ -133,10 +134,15 @@ def _secrets(model: RandomForestClassificationModel | float, docs: DataFrame, pa
 
 
 def train_on_documents(docs: DataFrame, sample: int = 20_000) -> RandomForestClassificationModel | float:
-    """Fit the forest on the labelled findings of about ``sample`` documents, drawn by a hash of their text."""
-    every = max(1, docs.count() // sample)
-    findings = label_by_format(find_candidates(docs.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)))
-    return train_forest(findings.select("features", "label").persist())
+    """Fit the forest on the labelled findings of all documents, at most about ``sample`` of each label.
+
+    Each label is drawn on its own, so the forest also sees secrets that are rare.
+    """
+    findings = saved(label_by_format(find_candidates(docs)).select("features", "label"), "labelled-findings")
+    share = F.lit(1.0)
+    for row in findings.groupBy("label").count().collect():
+        share = F.when(F.col("label") == row["label"], sample / row["count"]).otherwise(share)
+    return train_forest(findings.where(F.rand(5) < share).persist())
 
 
 def redact_secrets(docs: DataFrame, model: RandomForestClassificationModel | float) -> DataFrame:

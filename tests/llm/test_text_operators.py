@@ -236,6 +236,17 @@ def test_each_place_of_a_secret_counts(spark):
     assert secrets.redact_secrets(docs, model).first().text == 'the value <secret> was seen, so token = "<secret>" \U0001f511 and secret: <secret>'
 
 
+def test_rare_secrets_reach_the_forest(spark):
+    # Made-up credentials.
+    rng = random.Random(13)
+    key = lambda: "".join(rng.choices("0123456789abcdef", k=40))
+    texts = [f"{words(rng, 6)} internationalisation {words(rng, 4)}" for _ in range(600)]
+    texts[17], texts[400] = (f'{words(rng, 6)} token = "{key()}" {words(rng, 4)}' for _ in range(2))
+    model = secrets.train_on_documents(docs_of(spark, texts), sample=20)
+    new = docs_of(spark, [f'my token = "{key()}" here', "an internationalisationable word"])
+    assert [r.text for r in secrets.redact_secrets(new, model).collect()] == ['my token = "<secret>" here', "an internationalisationable word"]
+
+
 def test_toxic_documents_are_rejected(spark, odd):
     rng = random.Random(11)
     texts = [words(rng, 40) + (" zzinsult" + rng.choice(["a", "en", "s"]) if i % 3 == 0 else "") + " " + words(rng, 20) for i in range(600)]
