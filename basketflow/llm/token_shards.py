@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 import uuid
 import zlib
@@ -165,7 +166,9 @@ class PieceEncoder:
     Such a tokenizer never joins characters across two kinds of places: before
     a space that a visible character follows, and between an ASCII letter and
     an ASCII character that is none. Texts are cut there, and a text's ids are
-    those of its pieces.
+    those of its pieces. Added tokens such as ``<|endoftext|>`` are pieces of
+    their own wherever they stand, and the text around them is encoded as if
+    it were texts of its own.
     """
 
     LETTER = _bytes_in((65, 90), (97, 122))
@@ -178,7 +181,8 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.find_added = re.compile(b"|".join(map(re.escape, self.added))).finditer
         # A byte-level vocabulary writes each byte as one character.
         size = self.tokenizer.get_vocab_size()
         self.bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
@@ -221,11 +225,20 @@ class PieceEncoder:
             return np.zeros(0, np.uint32), np.zeros(len(raw), np.int64)
         ends = np.cumsum(sizes)
         starts = ends - sizes
+        added = [
+            (start + m.start(), start + m.end())
+            for start, r in zip(starts.tolist(), raw) if any(t in r for t in self.added) for m in self.find_added(r)
+        ]
+        # Where a text, an added token or the text after one starts.
+        edges = np.concatenate([starts[sizes > 0], np.array(added, dtype=np.int64).ravel()])
+        edges = edges[edges < len(data)]
         cut = data == 32
         cut[:-1] &= self.VISIBLE[data[1:]]
-        cut[ends[sizes > 0] - 1] = False
+        cut[edges - 1] = False
         cut[1:] |= self.LETTER[data[:-1]] & self.NO_LETTER[data[1:]]
-        cut[starts[sizes > 0]] = True
+        for start, end in added:
+            cut[start:end] = False
+        cut[edges] = True
         places = np.append(np.flatnonzero(cut), len(data))
         pieces = pa.Array.from_buffers(
             pa.binary(), len(places) - 1, [None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(data)]

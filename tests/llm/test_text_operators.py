@@ -121,8 +121,7 @@ def test_token_shards_round_trip(spark, odd):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
-    tricky = ["a  b", "a   b c", " lead", "trail ", "x\n  y", "x \n y", "don't, stop...  3.0 ", "é ü ñ", "tab\t tab", "<|endoftext|> a", "  b  c", "\x1c d"]
+    tricky = ["a  b", "a   b c", " lead", "trail ", "x\n  y", "x \n y", "don't, stop...  3.0 ", "é ü ñ", "tab\t tab", "<|endoftext|> a", "ab <|endoftext|> cd", "ab  <|endoftext|><|endoftext|>  .", "<|endof", "text|>", "  b  c", "\x1c d"]
     rng = random.Random(12)
     parts = [" ", " ", "\n", "\t", "a", "Bc", "é", "中", "\u3000", "\u00a0", "\u2003", "'", "'s", ".", ",", "7", "²", "_", "\x1c", "\x85", "<|endoftext|>", "\u0301"]
     tricky += ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(3000)]
