@@ -4,7 +4,10 @@ A unit vector is turned by fast Hadamard pseudo-rotations and assigned to the
 signed axis nearest to it. Close vectors tend to share an axis. Several tables
 use different rotations; a query looks into the axes nearest to it in every
 table (multiprobe) and ranks what it finds there by exact distance on the
-original vectors.
+original vectors. How many axes a query has to probe depends on the vectors: it
+is measured on a bounded sample of them, against exact neighbours, separately
+for each vector length. Neighbours are nearer in the whole table than in a
+sample, so the measured number errs towards too many.
 
 Defined results: null and zero vectors and vectors with null or non-finite
 components take no part; vectors are compared only with vectors of the same
@@ -27,7 +30,11 @@ from basketflow.llm.storage import saved
 from basketflow.sources.tables import read_table
 
 TABLES = 4
-PROBES = 40
+# Rotated coordinates that serve as axes; longer vectors use the first ones.
+AXES = 64
+# The share of a sample's nearest neighbours that the probed axes must hold.
+RECALL = 0.97
+SAMPLE_ROWS, SAMPLE_QUERIES = 4000, 200
 # Rows of one bucket that are compared in one task; fuller buckets are split.
 BUCKET_ROWS = 20_000
 NO_ID = (1 << 63) - 1
@@ -58,19 +65,50 @@ def nearest_axes(vectors: np.ndarray, table: int, count: int) -> np.ndarray:
     turned[:, : vectors.shape[1]] = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     for signs in _signs(table, size):
         turned = _hadamard(turned * signs) / np.sqrt(size)
+    turned = turned[:, :AXES]
     both = np.concatenate([turned, -turned], axis=1)
     return np.argsort(-both, axis=1, kind="stable")[:, :count]
 
 
-def _hashed(rows: DataFrame, tables: int, probes: int | None) -> DataFrame:
-    """One row for each table and probed axis; ``probes`` None: all axes."""
+def _exact(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    return np.sqrt(((matrix - vector) ** 2).sum(axis=1))
+
+
+def probes_needed(vectors: np.ndarray, k: int, tables: int, recall: float = RECALL) -> int:
+    """Axes that each query must probe for ``recall`` of its ``k`` nearest among ``vectors``."""
+    queries = vectors[:SAMPLE_QUERIES]
+    near = np.array([np.argsort(_exact(vectors, q), kind="stable")[1 : k + 1] for q in queries])
+    if not near.size:
+        return 1
+    ranks = np.full(near.shape, 2 * AXES)
+    for table in range(tables):
+        own = nearest_axes(vectors, table, 1)[:, 0]
+        probed = nearest_axes(queries, table, 2 * AXES)
+        # The place of each neighbour's axis in the order in which the query probes.
+        ranks = np.minimum(ranks, np.argsort(probed, axis=1)[np.arange(len(queries))[:, None], own[near]])
+    return 1 + int(np.quantile(ranks, recall, method="higher"))
+
+
+def measured_probes(rows: DataFrame, k: int, tables: int) -> dict[int, int]:
+    """Probes for each vector length, from a sample in the order of a hash."""
+    drawn = Window.partitionBy("size").orderBy(F.xxhash64("vector", "id"), "row")
+    sample = rows.withColumn("n", F.row_number().over(drawn)).where(F.col("n") <= SAMPLE_ROWS).select("size", "vector").toPandas()
+    return {
+        int(size): probes_needed(np.frombuffer(b"".join(own["vector"]), "<f8").reshape(len(own), size), k, tables)
+        for size, own in sample.groupby("size")
+    }
+
+
+def _hashed(rows: DataFrame, tables: int, probes: dict[int, int] | int | None) -> DataFrame:
+    """One row for each table and probed axis, a number that may depend on the length; None: all axes."""
 
     def assign(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             for size, own in part.groupby("size"):
                 vectors = np.frombuffer(b"".join(own["vector"]), "<f8").reshape(len(own), size)
+                count = probes.get(size) if isinstance(probes, dict) else probes
                 for table in range(tables):
-                    axes = nearest_axes(vectors, table, probes or 4 * size)
+                    axes = nearest_axes(vectors, table, count or 2 * AXES)
                     yield own.iloc[np.repeat(np.arange(len(own)), axes.shape[1])].assign(table=table, axis=axes.ravel())
 
     return rows.mapInPandas(assign, "row long, id long, size int, vector binary, table int, axis int")
@@ -92,7 +130,7 @@ def usable_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> Da
     )
 
 
-def _search(queries: DataFrame, rows: DataFrame, k: int, tables: int, probes: int | None) -> DataFrame:
+def _search(queries: DataFrame, rows: DataFrame, k: int, tables: int, probes: dict[int, int] | None) -> DataFrame:
     """Up to ``k`` nearest rows for each query among those that share a probed axis."""
     keys = ["size", "table", "axis"]
     stored = _hashed(rows, tables, 1)
@@ -109,7 +147,7 @@ def _search(queries: DataFrame, rows: DataFrame, k: int, tables: int, probes: in
             matrix = np.frombuffer(b"".join(stored["vector"]), "<f8").reshape(len(stored), -1)
             ids, numbers = stored["id"].to_numpy(), stored["row"].to_numpy()
             for row, vector in zip(asked["row"], asked["vector"]):
-                distance = np.sqrt(((matrix - np.frombuffer(vector, "<f8")) ** 2).sum(axis=1))
+                distance = _exact(matrix, np.frombuffer(vector, "<f8"))
                 distance[numbers == row] = np.inf
                 cut = np.partition(distance, k - 1)[k - 1] if len(distance) > k else np.inf
                 near = np.flatnonzero((distance <= cut) & (distance < np.inf))
@@ -127,13 +165,13 @@ def _search(queries: DataFrame, rows: DataFrame, k: int, tables: int, probes: in
     return once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).drop("row")
 
 
-def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
+def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, tables: int = TABLES) -> DataFrame:
     """For each row of ``queries`` (a part of ``rows``) its ``k`` nearest other rows found.
 
     Both have the columns of ``usable_vectors``. Returns ``query_id``,
     ``rank`` (from 1), ``vec_id`` and ``score``, the Euclidean distance.
     """
-    found = saved(_search(queries, rows, k, tables, probes), "neighbours")
+    found = saved(_search(queries, rows, k, tables, measured_probes(rows, k, tables)), "neighbours")
     served = found.where(F.col("rank") == k).select(F.col("query").alias("row"))
     short = saved(queries.join(served, "row", "left_anti"), "queries")
     if not short.isEmpty():

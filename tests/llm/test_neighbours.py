@@ -32,3 +32,17 @@ def test_few_rows_are_all_found(spark):
     got = neighbours.nearest_neighbours(usable, usable.where("id = 0")).orderBy("query_id", "rank").collect()
     assert [(r["rank"], r.vec_id) for r in got] == [(1, 0), (1, 0), (2, 3), (2, 3), (3, None), (3, None)]
     assert neighbours.nearest_neighbours(usable.limit(0), usable.limit(0)).count() == 0
+
+
+def test_recall_holds_for_longer_vectors(spark):
+    rng = np.random.default_rng(3)
+    for size in (64, 256, 768):
+        vectors = rng.normal(size=(3000, size))
+        rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        usable = neighbours.usable_vectors(rows, "vec_id", "embedding").checkpoint()
+        got = neighbours.nearest_neighbours(usable, usable.where("id % 100 = 0")).toPandas()
+        right = 0
+        for q in range(0, 3000, 100):
+            distance = np.sqrt(((vectors - vectors[q]) ** 2).sum(axis=1))
+            right += len(set(np.argsort(distance)[1:11]) & set(got[got.query_id == q].vec_id))
+        assert right >= 0.9 * 300
