@@ -2,11 +2,12 @@
 
 Strict patterns with their checks (Luhn for cards, number ranges, digit counts)
 give the certain spans. Looser generators propose further, overlapping
-candidates; boosted trees judge them by their format and the words before
-them. The trees learn from the strict patterns' verdicts in a bounded sample
-of documents, without seeing the checks themselves, and each kind gets the
-lowest threshold that keeps the wanted precision on held-back candidates.
-Certain spans are always kept.
+candidates; boosted trees judge them by their format and the words around
+them. The trees learn from a bounded sample of documents in which each certain
+span is written in other ways people use ("name at host dot org", other
+separators, no plus sign), against candidates that are none of these. Each kind
+gets the lowest threshold that keeps the wanted precision on held-back
+candidates. Certain spans are always kept.
 
 Defined results: null and empty texts have no spans; positions are code points,
 the end is exclusive; repeated rows are treated alike.
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.llm.boosting import BoostedTrees
+from basketflow.llm.storage import bounded_rows
 from basketflow.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -38,8 +40,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-_LOOSE_AT = re.compile(r"@|\s?[\[(]at[\])]\s?", re.IGNORECASE)
-_LOOSE_NUMBER = re.compile(r"\+?\(?[0-9][0-9 ().-]{6,}[0-9]")
+# A word that holds "@", or one spelled out: name at host dot org, name [at] host [dot] org.
+_SPELLED = re.compile(
+    r"(?<![\w.+-])[\w.+-]++\s?(?:[\[(]at[\])]|\bat\b)\s?[\w-]++(?:\s?(?:[\[(]dot[\])]|\bdot\b|\.)\s?[\w-]++)+", re.IGNORECASE
+)
+_LOOSE_NUMBER = re.compile(r"\+?\(?[0-9][0-9 ()./_-]{6,}[0-9]")
 _CUES = [
     re.compile(p, re.IGNORECASE)
     for p in (r"mail|contact|write", r"\bip\b|host|server|address", r"card|visa|credit|account", r"phone|tel|call|mobile|fax")
@@ -65,7 +70,7 @@ def certain_spans(text: str) -> list[Span]:
             found.append((start, 0, done))
         at = text.find("@", max(at + 1, done))
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m.group().split(".")):
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m.group().split("."))):
             found.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         digits = re.sub("[^0-9]", "", m.group())
@@ -81,16 +86,19 @@ def certain_spans(text: str) -> list[Span]:
 def candidate_spans(text: str) -> list[Span]:
     """Everything that might be personal data; spans of several kinds may overlap."""
     found = []
-    for m in _LOOSE_AT.finditer(text):
-        start, end = m.start(), m.end()
-        while start > max(0, m.start() - 64) and not text[start - 1].isspace():
+    done, at = 0, text.find("@")
+    while at >= 0:
+        start = end = at
+        while start > done and not text[start - 1].isspace():
             start -= 1
-        while end < min(len(text), m.end() + 255) and not text[end].isspace():
+        while end < len(text) and not text[end].isspace():
             end += 1
         found.append((start, 0, end))
+        done, at = end, text.find("@", end)
+    found += [(m.start(), 0, m.end()) for m in _SPELLED.finditer(text)]
     for m in _LOOSE_NUMBER.finditer(text):
         digits = sum(c.isdigit() for c in m.group())
-        if m.group().count(".") == 3:
+        if len(re.findall("[0-9]+", m.group())) == 4:
             found.append((m.start(), 1, m.end()))
         if 12 <= digits <= 19:
             found.append((m.start(), 2, m.end()))
@@ -106,7 +114,8 @@ def span_features(text: str, span: Span) -> list[float]:
     groups = re.findall("[0-9]+", value)
     return [
         kind, end - start, sum(map(len, groups)), len(groups), max(map(len, groups), default=0), min(map(len, groups), default=0),
-        value.count("."), value.count(" "), value.count("-"), value.count("("), sum(c.isalpha() for c in value),
+        value.count("."), value.count(" "), value.count("-"), value.count("("), value.count("/"), value.count("@"),
+        sum(c.isalpha() for c in value), value[:1] == "+", value[:2] == "00",
         before[-1:].isalnum(), text[end : end + 1].isalnum(), bool(_CUES[kind].search(before)),
     ]
 
@@ -115,16 +124,46 @@ def _overlaps(span: Span, others: list[Span]) -> bool:
     return any(span[1] == k and span[0] < e and s < span[2] for s, k, e in others)
 
 
+def disguised(value: str, kind: int, way: int) -> str:
+    """``value`` as some people write it to escape a strict pattern."""
+    if KINDS[kind] == "email":
+        at, dot = [(" at ", " dot "), (" [at] ", " [dot] "), ("(at)", "."), (" (at) ", " (dot) ")][way % 4]
+        name, _, host = value.partition("@")
+        return name + at + host.replace(".", dot)
+    if KINDS[kind] == "ip":
+        return value.replace(".", [" . ", "-", "_", " "][way % 4])
+    digits = re.sub("[^0-9]", "", value)
+    if KINDS[kind] == "card":
+        mark = [".", "/", "_", " - "][way % 4]
+        return mark.join(digits[i : i + 4] for i in range(0, len(digits), 4))
+    return [f"00{digits}", f"00{digits[:2]} {digits[2:5]} {digits[5:]}", f"({digits[:3]}) {digits[3:6]}-{digits[6:]}", value[1:]][way % 4]
+
+
+def disguise_all(text: str, certain: list[Span]) -> tuple[str, list[Span]]:
+    """``text`` with its certain spans disguised, and where they are then."""
+    parts, spans, done, length = [], [], 0, 0
+    for start, kind, end in certain:
+        if start < done:
+            continue
+        value = disguised(text[start:end], kind, start)
+        parts += [text[done:start], value]
+        length += start - done
+        spans.append((length, kind, length + len(value)))
+        length += len(value)
+        done = end
+    return "".join([*parts, text[done:]]), spans
+
+
 class SpanJudge:
     """Boosted trees with a calibrated threshold for each kind."""
 
     def __init__(self, texts: list[str], precision: float = 0.98, fewest: int = 20):
         rows, marks = [], []
         for text in texts:
-            certain = certain_spans(text)
+            text, hidden = disguise_all(text, certain_spans(text))
             for span in candidate_spans(text):
                 rows.append(span_features(text, span))
-                marks.append(_overlaps(span, certain))
+                marks.append(_overlaps(span, hidden))
         self.thresholds = [np.inf] * len(KINDS)
         self.trees = None
         x, y = np.array(rows, dtype=float), np.array(marks, dtype=float)
@@ -150,11 +189,19 @@ class SpanJudge:
         return [s for s, score in zip(left, p) if score >= self.thresholds[s[1]]]
 
 
-def train_judge(docs: DataFrame, sample: int = 5000) -> SpanJudge:
-    """Learn from the certain spans of about ``sample`` documents, drawn by a hash of their text."""
-    every = max(1, docs.count() // sample)
-    rows = docs.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).select("text").where("text is not null").limit(2 * sample)
-    return SpanJudge([r["text"] for r in rows.collect()])
+def train_judge(docs: DataFrame, sample: int = 3000, sample_chars: int = 5_000_000) -> SpanJudge:
+    """Learn from up to ``sample`` documents with likely personal data, and as many others.
+
+    Both are the first in the order of a hash of their text, up to
+    ``sample_chars`` characters each, so rare personal data is in the sample
+    however large the table is.
+    """
+    likely = F.coalesce(F.col("text").rlike(r"@|\+[0-9]|[0-9]{14}|[0-9]\.[0-9]+\.[0-9]+\.[0-9]"), F.lit(False))
+    texts = []
+    for group in (likely, ~likely):
+        drawn = docs.where(group & F.col("text").isNotNull()).select("text").orderBy(F.xxhash64("text"), "text").limit(sample)
+        texts += [r["text"] for r in bounded_rows(drawn, sample_chars)]
+    return SpanJudge(texts)
 
 
 FOUND = "n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string"

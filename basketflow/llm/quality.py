@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketflow.llm.storage import bounded_rows
 from basketflow.sources.tables import read_table
 
 BUCKETS = 1 << 17
@@ -186,20 +187,14 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, sample: int = 4000, samp
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(sample)
     )
-    texts, known, chars = [], [], 0
-    rows = (
+    rows = bounded_rows(
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .join(F.broadcast(marks), "doc_id")
         .orderBy(F.xxhash64("doc_id", "text"))
-        .limit(sample)
+        .limit(sample),
+        sample_chars,
     )
-    for row in rows.toLocalIterator():
-        chars += len(row["text"])
-        if chars > sample_chars:
-            break
-        texts.append(row["text"])
-        known.append(row["quality"])
-    return fit_quality(texts, np.array(known, dtype=np.int64))
+    return fit_quality([r["text"] for r in rows], np.array([r["quality"] for r in rows], dtype=np.int64))
 
 
 def quality_score(model: QualityModel | None, text: str = "text") -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from basketflow.session import run_folder
 
@@ -24,3 +24,14 @@ def unused_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def bounded_rows(rows: DataFrame, chars: int, text: str = "text") -> list[Row]:
+    """The first rows whose texts have at most ``chars`` characters in all."""
+    taken, total = [], 0
+    for row in rows.toLocalIterator():
+        total += len(row[text] or "")
+        if total > chars:
+            break
+        taken.append(row)
+    return taken

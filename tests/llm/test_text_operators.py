@@ -189,6 +189,31 @@ def test_certain_spans_match_the_plain_patterns():
         assert personal_data.certain_spans(text) == sorted(expected), text
 
 
+def test_numbers_with_thousands_of_zeros_are_read():
+    assert personal_data.certain_spans("0" * 5000 + ".1.1.1") == [(0, 1, 5006)]
+    assert personal_data.certain_spans("1" * 5000 + ".1.1.1 and 1.2.3.256") == []
+
+
+def test_disguised_personal_data_is_found_and_prose_is_not():
+    rng = random.Random(12)
+
+    def line():
+        number = "".join(rng.choices("0123456789", k=10))
+        value = rng.choice([f"{words(rng, 1)}.{words(rng, 1)}@{words(rng, 1)}.org", ".".join(str(rng.randrange(256)) for _ in range(4)), f"+1 ({number[:3]}) {number[3:6]}-{number[6:]}"])
+        return f"{words(rng, 5)} {value} {words(rng, 4)} {rng.randrange(10**5)}"
+
+    judge = personal_data.SpanJudge([line() for _ in range(900)])
+    hidden = extra = total = 0
+    for text in [line() for _ in range(200)]:
+        certain = personal_data.certain_spans(text)
+        extra += len(judge.further_spans(text, certain))
+        text, spans = personal_data.disguise_all(text, certain)
+        found = personal_data.certain_spans(text) + judge.further_spans(text, [])
+        hidden += sum(any(k == kind and s < end and start < e for s, k, e in found) for start, kind, end in spans)
+        total += len(spans)
+    assert hidden > 0.9 * total and extra < 10
+
+
 def test_personal_data_learns_from_certain_spans(spark, odd):
     rng = random.Random(9)
     texts = [f"{words(rng, 5)} call +1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)} now" for _ in range(300)]
