@@ -197,9 +197,13 @@ def train_judge(docs: DataFrame, sample: int = 3000, sample_chars: int = 5_000_0
     however large the table is.
     """
     likely = F.coalesce(F.col("text").rlike(r"@|\+[0-9]|[0-9]{14}|[0-9]\.[0-9]+\.[0-9]+\.[0-9]"), F.lit(False))
+    hashed = docs.where("text is not null").select("text", F.xxhash64("text").alias("hash"), likely.alias("likely"))
     texts = []
-    for group in (likely, ~likely):
-        drawn = docs.where(group & F.col("text").isNotNull()).select("text").orderBy(F.xxhash64("text"), "text").limit(sample)
+    for group in (True, False):
+        own = hashed.where(F.col("likely") == group)
+        # Only hashes are sorted; then the texts up to the last drawn hash are read, copies once.
+        last = own.select("hash").distinct().orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
+        drawn = own.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"]).orderBy("hash").select("text")
         texts += [r["text"] for r in bounded_rows(drawn, sample_chars)]
     return SpanJudge(texts)
 
