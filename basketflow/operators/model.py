@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from basketflow.operators.features import FeatureParams, derive_sql
 from basketflow.schemas import FEATURE_NAMES
+from basketflow.sources.store import VersionedTable
 
 FOREST = dict(
     numTrees=50,
@@ -181,6 +182,19 @@ def save_model(spark: SparkSession, model: PipelineModel, params: FeatureParams,
     return spark.read.schema(METADATA_SCHEMA).json(f"{folder}/metadata")
 
 
+def publish_model(spark: SparkSession, store: str, folder: str) -> None:
+    """Make the complete model in ``folder`` the one that readers of ``store`` load from now on."""
+    VersionedTable(spark, f"{store}/current").write(spark.createDataFrame([(folder,)], "folder string"))
+
+
+def newest_model(spark: SparkSession, store: str) -> str:
+    """Folder of the model last published in ``store``."""
+    current = VersionedTable(spark, f"{store}/current").read()
+    if current is None:
+        raise FileNotFoundError(f"no model has been published in {store}")
+    return current.first()["folder"]
+
+
 def load_model(spark: SparkSession, folder: str) -> tuple[PipelineModel, DataFrame]:
     """Load a saved bundle; raises if its feature names differ from the current definition."""
     meta = spark.read.schema(METADATA_SCHEMA).json(f"{folder}/metadata")

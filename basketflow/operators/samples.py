@@ -18,8 +18,11 @@ from basketflow.functions import draw_key, rank_top
 from basketflow.functions.ranking import rank_within
 from basketflow.operators import products as product_ops
 
-# Products that a user keys in one row.
+# Products that meet a slice of customers at once, and pairs that one task keys.
 CHUNK_PRODUCTS = 1000
+PAIRS_PER_TASK = 2_000_000
+# Keys of a customer that the cut-off lets through on average.
+DRAWN = 24
 
 
 def sample_customers(profiles: DataFrame, n: int | None = 3000, seed: int = 42) -> DataFrame:
@@ -57,46 +60,73 @@ def _attach_pool(users: DataFrame, pool: DataFrame) -> DataFrame:
     return users.withColumn("_one", F.lit(1)).join(F.broadcast(_pool_row(pool)), "_one").drop("_one")
 
 
-def _hash_item(seed: int, purpose: str, shared: bool):
-    def key(p):
-        parts = [F.lit(str(seed)), F.lit(purpose)]
-        if not shared:
-            parts.append(F.col("user_id").cast("string"))
-        parts.append(p["product_id"].cast("string"))
-        return F.md5(F.concat_ws(":", *parts))
-
-    return key
+def _pair_key(seed: int, purpose: str, product_id: F.Column, shared: bool = False) -> F.Column:
+    """The draw key of a customer and a product; ``shared`` leaves the customer out."""
+    user = [] if shared else [F.col("user_id").cast("string")]
+    return F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(purpose), *user, product_id.cast("string")))
 
 
 def popular_negatives(sampled: DataFrame, profiles: DataFrame, popular: DataFrame, seed: int = 42, k: int = 2) -> DataFrame:
     """Up to ``k`` of the 200 best sellers per user, excluding favourite names, smallest draw key first."""
     users = sampled.select("user_id").join(_favourites(profiles), "user_id")
     with_pool = _attach_pool(users, popular.select("product_id", "product_name"))
-    key = _hash_item(seed, "popular", shared=False)
     kept = F.filter("_pool", lambda p: ~F.array_contains(F.col("_fav"), p["product_name"]))
-    keyed = F.transform(kept, lambda p: F.struct(key(p).alias("k"), p["product_id"].alias("product_id"), p["product_name"].alias("product_name")))
+    keyed = F.transform(kept, lambda p: F.struct(_pair_key(seed, "popular", p["product_id"]).alias("k"), p["product_id"].alias("product_id"), p["product_name"].alias("product_name")))
     picks = with_pool.select("user_id", F.explode(F.slice(F.array_sort(keyed), 1, k)).alias("p"))
     return picks.select("user_id", "p.product_id", "p.product_name", F.lit(0).alias("label"))
 
 
+def _smallest_keys(users: DataFrame, stats: DataFrame, products: int, seed: int, below: str | None) -> DataFrame:
+    """Each user's catalog products whose draw key is under ``below`` (all if None).
+
+    Users and catalog meet in blocks: a chunk of products, once for each slice
+    of users, in a number of tasks that follows the number of pairs. The pairs
+    are keyed and filtered as they arise and never stored.
+    """
+    spark = users.sparkSession
+    pairs = users.count() * products
+    tasks = max(1, min(pairs // PAIRS_PER_TASK + 1, 100_000))
+    chunks = 1 + products // CHUNK_PRODUCTS
+    slices = 1 + tasks // chunks
+    if pairs < PAIRS_PER_TASK * spark.sparkContext.defaultParallelism:
+        tasks = min(chunks * slices, spark.sparkContext.defaultParallelism)
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    catalog = stats.groupBy(F.pmod(F.xxhash64("product_id"), F.lit(chunks)).cast("int").alias("_chunk")).agg(
+        F.collect_list(F.struct("product_id", "product_name")).alias("_items")
+    )
+    blocks = ["_chunk", "_slice"]
+    left = users.select("user_id", F.pmod(F.xxhash64("user_id"), F.lit(slices)).cast("int").alias("_slice"), each(chunks).alias("_chunk"))
+    met = left.repartition(tasks, *blocks).join(catalog.withColumn("_slice", each(slices)).repartition(tasks, *blocks), blocks)
+    keyed = met.select("user_id", F.inline("_items")).withColumn("_key", _pair_key(seed, "random", F.col("product_id")))
+    return keyed if below is None else keyed.where(F.col("_key") < below)
+
+
 def random_negatives(sampled: DataFrame, profiles: DataFrame, stats: DataFrame, seed: int = 42, k: int = 2,
                      shared: bool = False) -> DataFrame:
     """The ``k`` catalog products with the smallest draw key per user, then favourites dropped.
 
     Dropped draws are not replaced. With ``shared`` the key omits the user,
-    so everyone draws the same products. Each user has to key the whole
-    catalog. It is cut into chunks of bounded size, a user meets each chunk in
-    one row and keeps its ``k`` smallest, and the chunks' winners are ranked.
+    so everyone draws the same products. Otherwise each user's keys are spread
+    evenly, so the smallest lie under a cut-off that some ``DRAWN`` of them
+    pass; only these are ranked. A user with fewer than ``k`` under it, one in
+    many millions, is keyed against the whole catalog again.
     """
-    chunks = F.lit(1 + stats.count() // CHUNK_PRODUCTS)
-    catalog = stats.groupBy(F.pmod(F.xxhash64("product_id"), chunks).alias("_chunk")).agg(
-        F.collect_list(F.struct("product_id", "product_name")).alias("_items")
-    )
-    users = sampled.select("user_id", F.explode(F.sequence(F.lit(0).cast("long"), chunks.cast("long") - 1)).alias("_chunk"))
-    key = _hash_item(seed, "random", shared)
-    keyed = F.transform("_items", lambda p: F.struct(key(p).alias("_key"), p["product_id"].alias("product_id"), p["product_name"].alias("product_name")))
-    best = users.join(catalog, "_chunk").select("user_id", F.inline(F.slice(F.array_sort(keyed), 1, k)))
-    drawn = rank_within(best, ["user_id"], [F.col("_key").asc()], k).join(_favourites(profiles), "user_id")
+    users = sampled.select("user_id")
+    if shared:
+        drawn = stats.select("product_id", "product_name").orderBy(_pair_key(seed, "random", F.col("product_id"), shared=True)).limit(k)
+        best = _attach_pool(users, drawn).select("user_id", F.inline("_pool"))
+    else:
+        products = stats.count()
+        below = None if products <= 2 * DRAWN else f"{DRAWN * (1 << 32) // products:08x}"
+        keyed = _smallest_keys(users, stats, products, seed, below)
+        if below is not None:
+            keyed = keyed.checkpoint()
+            served = keyed.groupBy("user_id").count().where(F.col("count") >= k)
+            short = users.join(served, "user_id", "left_anti").checkpoint()
+            if not short.isEmpty():
+                keyed = keyed.join(short, "user_id", "left_anti").unionByName(_smallest_keys(short, stats, products, seed, None))
+        best = rank_within(keyed, ["user_id"], [F.col("_key").asc()], k)
+    drawn = best.join(_favourites(profiles), "user_id")
     return drawn.where(~F.coalesce(F.array_contains("_fav", F.col("product_name")), F.lit(False))).select(
         "user_id", "product_id", "product_name", F.lit(0).alias("label")
     )

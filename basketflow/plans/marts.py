@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basketflow import session
 from basketflow.operators import marts
 from basketflow.operators.enrich import latest_order_headers
+from basketflow.operators.mart_groups import LineGroups
 from basketflow.sources import tables
 from basketflow.sources.store import VersionedTable, upsert
 
@@ -95,18 +96,18 @@ def refresh_marts(spark: SparkSession, data_dir: str, stores_dir: str | None = N
                   refreshed_at: dt.datetime | None = None) -> DataFrame:
     """The hourly mart job; returns the refresh record (mart, rows, refreshed_at).
 
-    Each mart reads only the fact columns it needs. It is upserted
-    by key into its versioned store; the record is written only after all
-    four upserts succeeded, so a failure leaves no record.
+    The facts are read once, into groups that all four marts share. Each mart
+    is upserted by key into its versioned store; the record is written only
+    after all four upserts succeeded, so a failure leaves no record.
     """
     root = stores_dir or session.run_folder(spark, "marts")
     at = refreshed_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    lines = _lines(spark, data_dir)
+    groups = LineGroups(_lines(spark, data_dir), session.run_folder(spark, "mart-groups"))
     computed = {
-        "customers": marts.customer_profiles(lines),
-        "products": marts.product_stats(lines),
-        "departments": marts.department_performance(lines),
-        "patterns": marts.temporal_patterns(lines),
+        "customers": groups.customer_profiles(),
+        "products": groups.product_stats(),
+        "departments": groups.department_performance(),
+        "patterns": groups.temporal_patterns(),
     }
     counts = {}
     seed = tables.stored_profiles(spark, data_dir)

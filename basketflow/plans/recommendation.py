@@ -32,7 +32,7 @@ def candidate_fallback(spark: SparkSession, data_dir: str, minimum: int = recomm
 def _scores(spark: SparkSession, data_dir: str, model_dir: str | None = None,
             user_ids: list[int] | None = None) -> tuple[DataFrame, DataFrame]:
     """Scores of the candidates of all customers, or of ``user_ids``, and the product mart."""
-    folder = model_dir or training.train_bundle(spark, data_dir)["folder"]
+    folder = model.newest_model(spark, model_dir) if model_dir else training.train_bundle(spark, data_dir)["folder"]
     fitted, _ = model.load_model(spark, folder)
     profiles, stats = _marts(spark, data_dir)
     if user_ids is not None:
@@ -49,7 +49,7 @@ def recommend_products(spark: SparkSession, data_dir: str, n: int = 10, out_dir:
                        model_dir: str | None = None, user_ids: list[int] | None = None) -> DataFrame:
     """Top ``n`` recommendations per customer, written as a table keyed by (user_id, rank).
 
-    ``model_dir`` names a saved model; without it one is trained first.
+    ``model_dir`` names a store of models; without it one is trained first.
     ``user_ids`` limits the work to these customers.
     """
     scores, stats = _scores(spark, data_dir, model_dir, user_ids)
@@ -58,17 +58,17 @@ def recommend_products(spark: SparkSession, data_dir: str, n: int = 10, out_dir:
     return spark.read.parquet(out)
 
 
-def recommend_for_customers(spark: SparkSession, data_dir: str, user_ids: list[int] | None = None, n: int = 10,
-                            model_dir: str | None = None) -> DataFrame:
-    """Serve recommendations from the stored profiles and a saved model.
+def recommend_for_customers(spark: SparkSession, data_dir: str, model_dir: str, user_ids: list[int] | None = None,
+                            n: int = 10) -> DataFrame:
+    """Serve recommendations from the stored profiles and the newest model of the store ``model_dir``.
 
-    Profiles are taken as they stand in ``stored_profiles``; ids without one
-    give no rows, and no ``user_ids`` means every stored profile. Without
-    ``model_dir`` a model is trained and saved first, as there is none to load.
+    Nothing is trained; without a published model this fails. Profiles are
+    taken as they stand in ``stored_profiles``; ids without one give no rows,
+    and no ``user_ids`` means every stored profile.
     """
     session.prepare(spark)
     session.ensure_checkpoint_dir(spark)
-    fitted, _ = model.load_model(spark, model_dir or training.train_bundle(spark, data_dir)["folder"])
+    fitted, _ = model.load_model(spark, model.newest_model(spark, model_dir))
     profiles = tables.stored_profiles(spark, data_dir)
     if user_ids is not None:
         chosen = spark.createDataFrame([(int(u),) for u in set(user_ids)], "user_id long")

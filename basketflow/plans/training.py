@@ -8,6 +8,8 @@ scored evaluation rows. The evaluation queries read that bundle.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,22 +110,29 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_bundle(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> dict:
-    """Train on the current facts, evaluate, and save everything under ``model_dir``."""
+    """Train on the current facts, evaluate, save, and publish the model in the store ``model_dir``.
+
+    Every training gets a folder of its own, so serving goes on with the
+    previous model until the new one is complete.
+    """
     rows = split_rows(spark, data_dir)
     params = features.fit_feature_params(spark, rows)
     fitted, seconds = model.fit(rows.where(F.col("split") == "train"), params)
-    folder = model_dir or session.run_folder(spark, "reorder-model")
+    store = model_dir or session.run_folder(spark, "reorder-models")
+    folder = f"{store}/model-{uuid.uuid4().hex[:12]}"
     scored_path = f"{folder}/evaluation"
     model.score(fitted, rows).write.parquet(scored_path)
     scored = spark.read.parquet(scored_path)
     metrics = model.classification_metrics(scored, seconds).first().asDict()
     metrics["auc"] = model.roc_auc(scored.where(F.col("split") == "test")).first()["auc"]
     model.save_model(spark, fitted, params, metrics, folder)
-    return saved_bundle(spark, folder) | {"metrics": metrics}
+    model.publish_model(spark, store, folder)
+    return saved_bundle(spark, store) | {"metrics": metrics}
 
 
-def saved_bundle(spark: SparkSession, folder: str) -> dict:
-    """The model saved in ``folder``, with its metadata and scored evaluation rows."""
+def saved_bundle(spark: SparkSession, store: str) -> dict:
+    """The newest model of a store, with its metadata and scored evaluation rows."""
+    folder = model.newest_model(spark, store)
     fitted, meta = model.load_model(spark, folder)
     return {
         "folder": folder, "model": fitted, "meta": meta, "scored": spark.read.parquet(f"{folder}/evaluation"),
@@ -132,7 +141,7 @@ def saved_bundle(spark: SparkSession, folder: str) -> dict:
 
 
 def _bundle(spark: SparkSession, data_dir: str, model_dir: str | None) -> dict:
-    """The model saved in ``model_dir``; without a folder, one trained now."""
+    """The newest model of the store ``model_dir``; without a store, one trained now."""
     return saved_bundle(spark, model_dir) if model_dir else train_bundle(spark, data_dir)
 
 

@@ -34,7 +34,10 @@ def test_sample_customers_is_the_md5_order(spark, small):
     assert [r.draw_rank for r in got] == list(range(1, 101))
 
 
-def test_negatives_match_brute_force(spark, small):
+@pytest.mark.parametrize("drawn", [samples.DRAWN, 1])
+def test_negatives_match_brute_force(spark, small, drawn, monkeypatch):
+    # With a cut-off that lets one key through, many customers need the full pass.
+    monkeypatch.setattr(samples, "DRAWN", drawn)
     _, profiles, stats = small
     sampled = samples.sample_customers(profiles, 40)
     favs = {r.user_id: set(r.top_products or []) for r in profiles.collect()}
