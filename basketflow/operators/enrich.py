@@ -189,9 +189,10 @@ def restate_facts(lines: DataFrame, headers: DataFrame, dim: DataFrame) -> DataF
     ])
 
 
-def enrich_events_as_of(events: DataFrame, headers: DataFrame, dim: DataFrame, unknown_label: str = UNKNOWN_LABEL) -> DataFrame:
+def enrich_events_as_of(events: DataFrame, headers: DataFrame, dim: DataFrame, unknown_label: str = UNKNOWN_LABEL,
+                        keep: list[str] = ()) -> DataFrame:
     """Live enrichment: each event sees only header versions loaded by its timestamp."""
-    return to_fact_rows(header_as_of(events, headers), dim, unknown_label)
+    return to_fact_rows(header_as_of(events, headers), dim, unknown_label, keep)
 
 
 def unmatched_events(events: DataFrame, headers: DataFrame) -> DataFrame:

@@ -53,7 +53,8 @@ FROM order_lines GROUP BY product_name ORDER BY sales DESC, product_name LIMIT 1
 """
 
 
-def _shares(counts: DataFrame) -> DataFrame:
+def shares(counts: DataFrame) -> DataFrame:
+    """``department`` and ``sales`` with each department's percent of all sales."""
     # One row per department: the grand total is a window over a handful of rows.
     total = F.sum("sales").over(Window.partitionBy())
     return counts.select("department", "sales", rounded_ratio(F.col("sales") * 100, total).alias("percent"))
@@ -66,7 +67,7 @@ def department_share(lines: DataFrame, flt: LineFilter = NO_FILTER) -> DataFrame
     are always of all departments.
     """
     counts = flt.dates_only().apply(lines).groupBy("department").agg(F.count(F.lit(1)).alias("sales"))
-    return _shares(counts).orderBy(F.col("sales").desc(), F.col("department").asc())
+    return shares(counts).orderBy(F.col("sales").desc(), F.col("department").asc())
 
 
 DEPARTMENT_SHARE_SQL = """
@@ -80,7 +81,7 @@ def top_department_share(lines: DataFrame, flt: LineFilter = NO_FILTER, n: int =
     """The first ``n`` departments of ``department_share``, percentages rebased on them."""
     counts = flt.dates_only().apply(lines).groupBy("department").agg(F.count(F.lit(1)).alias("sales"))
     top = counts.orderBy(F.col("sales").desc(), F.col("department").asc()).limit(n)
-    return _shares(top).orderBy(F.col("sales").desc(), F.col("department").asc())
+    return shares(top).orderBy(F.col("sales").desc(), F.col("department").asc())
 
 
 TOP_DEPARTMENT_SHARE_SQL = """

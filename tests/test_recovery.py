@@ -78,7 +78,7 @@ def test_interrupted_version_blocks_nothing(spark, monkeypatch):
 def test_retried_batch_replaces_facts_and_rejects(spark, catalog):
     paths = ingest.IngestPaths(run_folder(spark, "ingest"))
     loaded = {"headers": spark.createDataFrame([], HEADERS)}
-    write = ingest.batch_writer(lambda: loaded["headers"], catalog, paths)
+    write = ingest.batch_writer(lambda orders: loaded["headers"], catalog, paths)
     write(batch(spark, message(1, {"order_id": 1, "product_id": 2})), 0)
     assert ingest.appended_facts(spark, paths).count() == 0
     loaded["headers"] = spark.createDataFrame([header(1, DAY - dt.timedelta(days=1))], HEADERS)
@@ -91,7 +91,7 @@ def test_sketches_start_with_a_batch_without_facts(spark, catalog):
     paths = ingest.IngestPaths(run_folder(spark, "ingest"))
     out = run_folder(spark, "sketches")
     record = live.sketch_recorder(spark, spark.createDataFrame([], facts.FACT_SCHEMA), paths, out)
-    ingest.batch_writer(lambda: spark.createDataFrame([], HEADERS), catalog, paths, [record])(
+    ingest.batch_writer(lambda orders: spark.createDataFrame([], HEADERS), catalog, paths, [record])(
         batch(spark, message(1, {"order_id": 1, "product_id": 2})), 0
     )
     assert live.approx_kpis(spark, out).first()["total_lines"] == 0
@@ -100,7 +100,7 @@ def test_sketches_start_with_a_batch_without_facts(spark, catalog):
 def test_rejects_are_replayed_once_with_their_first_header(spark, catalog):
     paths = ingest.IngestPaths(run_folder(spark, "ingest"))
     nothing = spark.createDataFrame([], HEADERS)
-    ingest.batch_writer(lambda: nothing, catalog, paths)(
+    ingest.batch_writer(lambda orders: nothing, catalog, paths)(
         batch(spark, message(1, {"order_id": 1, "product_id": 2}), message(2, {"order_id": 5, "product_id": 2})), 0
     )
     assert ingest.replay_rejects(spark, nothing, catalog, paths).count() == 0
