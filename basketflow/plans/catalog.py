@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow import session
-from basketflow.operators import marts, products
+from basketflow.operators import affinity, marts, products
 from basketflow.sources import tables
 
 
@@ -39,3 +39,7 @@ def customer_lookup(spark: SparkSession, data_dir: str, user_ids=None) -> DataFr
     lines = _lines(spark, data_dir)
     ids = user_ids if user_ids is not None else tables.stored_profiles(spark, data_dir).select("user_id")
     return products.customer_lookup(lines, ids)
+
+
+def bought_together(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return affinity.bought_together(_lines(spark, data_dir), k)

@@ -10,6 +10,8 @@ fields of the fixed event schema.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,20 +38,22 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     Output: the metadata columns, ``value_text`` (the payload as text with
     invalid UTF-8 replaced by U+FFFD), ``is_object``, the five decoded fields
     (NULL where absent, null or of the wrong type), ``<field>_present`` flags
-    for the two ids, and ``reason`` (NULL for a usable event).
+    for the two ids, and ``reason`` (NULL for a usable event). Where an object
+    repeats a key, its last value counts (``session.prepare`` allows such objects).
     """
     text = F.col("value").cast("string")
+    mark = uuid.uuid4().hex
     stage1 = messages.select(
         *META_COLUMNS,
         F.make_valid_utf8(text).alias("value_text"),
         # The parser stops after the first value. Inside an array that ends with
-        # a mark, anything that follows the payload shows.
-        F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))).alias("_framed"),
+        # a mark no payload can know, anything that follows the payload shows.
+        F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{mark}"]')))).alias("_framed"),
     ).select(
         *META_COLUMNS,
         "value_text",
         F.when(
-            (F.try_variant_get("_framed", "$[1]", "string") == "end") & F.variant_get("_framed", "$[2]", "variant").isNull(),
+            (F.try_variant_get("_framed", "$[1]", "string") == mark) & F.variant_get("_framed", "$[2]", "variant").isNull(),
             F.variant_get("_framed", "$[0]", "variant"),
         ).alias("_payload"),
     )

@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from basketflow.session import prepare
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,4 +20,4 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    yield prepare(session)

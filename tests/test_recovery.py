@@ -42,6 +42,8 @@ def catalog(spark):
     (b' {"order_id":1,"product_id":2} ', True),
     (b'{"order_id":1,"product_id":2} x', False),
     (b'{"order_id":1,"product_id":2},"end"', False),
+    (b'{"order_id":1,"product_id":2},"end"] junk', False),
+    (b'{"order_id":"x","product_id":2,"order_id":1}', True),
     (b'{"order_id":1,"product_id":2}{}', False),
     (b'{"order_id":"12\\n","product_id":2}', False),
     (b'[1]', False),
