@@ -52,9 +52,22 @@ class WindowSet:
         for span in np.unique(spans[spans > 0]).tolist():
             own = np.flatnonzero(spans == span)
             starts = np.concatenate([np.arange(self.first[i], self.first[i] + lengths[i] - span + 1) for i in own])
+            owners = np.repeat(own, lengths[own] - span + 1)
             hashes = self._rolling(self.codes, span)[starts]
-            order = np.argsort(hashes, kind="stable")
-            self.tables[span] = hashes[order], starts[order]
+            order = np.lexsort((owners, hashes))
+            hashes, starts, owners = hashes[order], starts[order], owners[order]
+            # An item that repeats a window holds it once.
+            twins = 1 + np.flatnonzero((hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1]))
+            kept = np.ones(len(hashes), bool)
+            kept[twins] = ~self._equal(starts[twins], starts[twins - 1], span)
+            self.tables[span] = hashes[kept], starts[kept]
+
+    def _equal(self, left: np.ndarray, right: np.ndarray, span: int) -> np.ndarray:
+        """Whether the windows that start at ``left`` and ``right`` have the same words."""
+        same = np.ones(len(left), bool)
+        for j in range(span):
+            same &= self.codes[left + j] == self.codes[right + j]
+        return same
 
     def _rolling(self, codes: np.ndarray, span: int) -> np.ndarray:
         values, total = self.values[codes], np.zeros(max(0, len(codes) - span + 1), np.uint64)
@@ -68,18 +81,23 @@ class WindowSet:
         get = self.numbers.get
         codes = np.array([get(w, 0) for w in words], dtype=np.int64)
         ranges, items = [], set()
+        known: dict[bytes, bool] = {}
         for span, (hashes, starts) in self.tables.items():
             found = self._rolling(codes, span)
             left = np.searchsorted(hashes, found)
             near = np.flatnonzero(hashes[np.minimum(left, len(hashes) - 1)] == found)
             right = np.searchsorted(hashes, found[near], side="right")
             for at, a, b in zip(near.tolist(), left[near].tolist(), right.tolist()):
-                places = starts[a:b]
-                same = (self.codes[places[:, None] + np.arange(span)] == codes[at : at + span]).all(axis=1)
-                if same.any():
-                    ranges.append((at, at + span))
+                # A text that repeats a window looks for its items once.
+                window = codes[at : at + span].tobytes()
+                if window not in known:
+                    places = starts[a:b]
+                    same = (self.codes[places[:, None] + np.arange(span)] == codes[at : at + span]).all(axis=1)
+                    known[window] = bool(same.any())
                     owners = np.searchsorted(self.first, places[same], side="right") - 1
                     items.update(self.names[i] for i in np.unique(owners) if self.names[i] is not None)
+                if known[window]:
+                    ranges.append((at, at + span))
         return len(words), ranges, items
 
 

@@ -16,6 +16,7 @@ alike; labels of one class only are taken as they are.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -36,29 +37,60 @@ WORD_PARTS = (
     "gen|ung|keit|heit|lich|auf|ber|que|les|des|eur|eux|aux|elle|tre|oire|par|est|ado|aci|ciones|cion|para|por|los|las|mente|idad|con|dad"
 )
 CONTEXT = 40
+# Places whose positions are summed together.
+BLOCK = 256
 FEATURES = ("length", "digits", "capitals", "transitions", "dictionary", "distinct", "credential_word", "assigned", "sample_path")
 
 
-def _candidates(text: Column, path: Column) -> Column:
-    """Array of the candidate tokens, each place with its position, the text before it and its features."""
-    # Each token with the text between it and the token before.
-    pairs = F.filter(
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _places(text: Column) -> Column:
+    """Each candidate token of the text, with the text between it and the token before."""
+    return F.filter(
         F.arrays_zip(F.split(text, CANDIDATE, -1).alias("between"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("token")),
         lambda pair: pair["token"].isNotNull(),
     )
-    last = lambda *parts: F.substring(F.concat(*parts), -CONTEXT, CONTEXT)
-
-    def place(seen: Column, pair: Column) -> Column:
-        position, before = seen["next"] + F.length(pair["between"]), last(seen["before"], pair["between"])
-        found = F.struct(pair["token"].alias("token"), position.alias("position"), before.alias("before"))
-        return F.struct(
-            (position + F.length(pair["token"])).alias("next"), last(before, pair["token"]).alias("before"),
-            F.concat(seen["places"], F.array(found)).alias("places"),
-        )
 
-    none = F.lit([]).cast("array<struct<token: string, position: int, before: string>>")
-    start = F.struct(F.lit(1).alias("next"), F.lit("").alias("before"), none.alias("places"))
-    in_context = F.aggregate(pairs, start, place, lambda seen: seen["places"])
+
+def _running_total(sizes: Column) -> Column:
+    """For each element of an array of numbers, the sum of those before it.
+
+    Appending to an array copies it, so the sums are built in blocks.
+    """
+    none = F.lit([]).cast("array<int>")
+
+    def totals(values: Column, start: Column) -> Column:
+        begin = F.struct(start.alias("next"), none.alias("sums"))
+        add = lambda seen, size: F.struct((seen["next"] + size).alias("next"), F.array_append(seen["sums"], seen["next"]).alias("sums"))
+        return F.aggregate(values, begin, add, lambda seen: seen["sums"])
+
+    def cut(sizes: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(sizes) - 1, F.lit(0)), F.lit(BLOCK))
+        return F.transform(starts, lambda at: F.slice(sizes, at + 1, BLOCK))
+
+    def total(blocks: Column) -> Column:
+        own = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: a + b))
+        return F.flatten(F.zip_with(blocks, totals(own, F.lit(0)), totals))
+
+    return _let(_let(sizes, cut), total)
+
+
+def _candidates(text: Column, path: Column) -> Column:
+    """Array of the candidate tokens, each place with its position, the text before it and its features."""
+    def in_context(places: Column, starts: Column) -> Column:
+        def place(pair: Column, i: Column) -> Column:
+            # A token has 16 characters at least, so three of them and the text between cover the context.
+            nearby = F.transform(F.slice(places, F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3))), lambda p: F.concat(p["between"], p["token"]))
+            return F.struct(
+                pair["token"].alias("token"),
+                (F.get(starts, i) + F.length(pair["between"]) + 1).alias("position"),
+                F.substring(F.concat(F.array_join(nearby, ""), pair["between"]), -CONTEXT, CONTEXT).alias("before"),
+            )
+
+        return F.transform(places, place)
 
     def features(c: Column) -> Column:
         token, size = c["token"], F.length(c["token"]).cast("double")
@@ -75,8 +107,10 @@ def _candidates(text: Column, path: Column) -> Column:
             F.coalesce(path.rlike(r"(?i)(^|[/_.-])(tests?|examples?|samples?|docs?|fixtures?)([/_.-]|$)"), F.lit(False)).cast("double"),
         )
 
+    length = lambda pair: F.length(pair["between"]) + F.length(pair["token"])
+    found = _let(_places(text), lambda places: _let(_running_total(F.transform(places, length)), lambda starts: in_context(places, starts)))
     return F.transform(
-        in_context,
+        found,
         lambda c: F.struct(c["token"].alias("token"), c["position"].alias("position"), c["before"].alias("before"), features(c).alias("features")),
     )
 
@@ -147,9 +181,16 @@ def train_on_documents(docs: DataFrame, sample: int = 20_000) -> RandomForestCla
 
 def redact_secrets(docs: DataFrame, model: RandomForestClassificationModel | float) -> DataFrame:
     """``docs`` with every secret replaced by ``<secret>``; ``n_chars``, if there, follows the text."""
-    # Longer tokens first, as a shorter one may be a part of them.
-    found = F.array_distinct(F.transform(_secrets(model, docs), lambda c: F.struct((-F.length(c["token"])).alias("order"), c["token"].alias("token"))))
-    text = F.aggregate(F.array_sort(found), F.col("text"), lambda text, found: F.replace(text, found["token"], F.lit("<secret>")))
+    found = F.array_distinct(F.transform(_secrets(model, docs), lambda c: c["token"]))
+
+    def redacted(secrets: Column) -> Column:
+        # The text is put together once, from what lies between the tokens and the tokens or their mark.
+        shown = lambda p: F.concat(p["between"], F.when(F.array_contains(secrets, p["token"]), "<secret>").otherwise(p["token"]))
+        rest = F.element_at(F.split("text", CANDIDATE, -1), -1)
+        whole = F.concat(F.array_join(F.transform(_places(F.col("text")), shown), ""), rest)
+        return F.when(F.size(secrets) > 0, whole).otherwise(F.col("text"))
+
+    text = F.when(F.col("text").isNotNull(), _let(found, redacted))
     out = docs.withColumn("text", text)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
 

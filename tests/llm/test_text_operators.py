@@ -6,6 +6,7 @@ All texts, credentials and personal data here are made up for the tests.
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -189,6 +190,28 @@ def test_certain_spans_match_the_plain_patterns():
         assert personal_data.certain_spans(text) == sorted(expected), text
 
 
+def test_repeated_windows_cost_no_more_than_others():
+    # An item and a text of one repeated word; every pair of places used to be compared.
+    windows = decontamination.WindowSet([("a", "same " * 20_000), ("b", "same " * 12), ("c", "other words " * 6)])
+    started = time.process_time()
+    n, ranges, items = windows.find("same " * 20_000 + "x")
+    assert (n, len(ranges), items) == (20_001, 19_991, {"a", "b"}) and time.process_time() - started < 2
+
+
+def test_texts_with_thousands_of_secrets_are_redacted(spark):
+    # Tokens are made up for the test.
+    rng = random.Random(14)
+    tokens = ["".join(rng.choices("abcdefghijkLMNOP0123456789", k=rng.randint(16, 40))) for _ in range(12_000)]
+    text = "\U0001f511 " + " ".join(f"{words(rng, 1)} token = {t}" for t in tokens) + " end"
+    docs = docs_of(spark, [text])
+    got = secrets.find_candidates(docs).collect()
+    assert [r.token for r in got] == tokens
+    assert all(text[r.position - 1 :].startswith(r.token) and r.before == text[max(0, r.position - 41) : r.position - 1] for r in got)
+    started = time.monotonic()
+    assert secrets.redact_secrets(docs, 1.0).first().text.count("<secret>") == len(tokens)
+    assert time.monotonic() - started < 15
+
+
 def test_numbers_with_thousands_of_zeros_are_read():
     assert personal_data.certain_spans("0" * 5000 + ".1.1.1") == [(0, 1, 5006)]
     assert personal_data.certain_spans("1" * 5000 + ".1.1.1 and 1.2.3.256") == []
