@@ -1,7 +1,9 @@
 """Best-fit packing of documents into training sequences of fixed length.
 
-A sequence (bin) never holds two documents of one source or of one duplicate
-group, so no sequence repeats itself or speaks with one voice. Open bins are
+A sequence (bin) never holds two documents of one duplicate group, nor of one
+source, so no sequence repeats itself or speaks with one voice. Where one
+source is so large that this leaves sequences half empty, ``split_sources``
+deals it into parts that count as sources of their own. Open bins are
 kept in the order of their free space, each with a bitmap of its sources and
 one of its duplicate groups. A document goes to the tightest bin that it fits
 and does not conflict with: the search starts at the smallest sufficient space
@@ -19,6 +21,7 @@ different bins.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +33,26 @@ CAPACITY = 8192
 GROUP_PIECES = 4096
 
 
-def pack(sizes: list[int], sources: list, clusters: list, capacity: int) -> list[tuple[int, int]]:
+def _parts(sources: list, bins: int) -> list:
+    """Each piece's source with the number of its part; a part has half as many pieces as there are bins at most."""
+    counts, seen = Counter(sources), Counter()
+    parts = []
+    for source in sources:
+        number = -(-2 * counts[source] // bins)
+        parts.append(None if source is None else (source, seen[source] % number))
+        seen[source] += 1
+    return parts
+
+
+def pack(sizes: list[int], sources: list, clusters: list, capacity: int, split_sources: bool = False) -> list[tuple[int, int]]:
     """Bin and offset of each piece; larger pieces are placed first.
 
     Two pieces that share a source or a cluster never share a bin; ``None``
-    shares nothing.
+    shares nothing. ``split_sources`` lets a bin hold one piece of each part
+    of a large source.
     """
+    if split_sources:
+        sources = _parts(sources, max(1, -(-sum(sizes) // capacity)))
     bits: dict = {None: 0}
     source_bits = [bits.setdefault(s, 1 << (len(bits) - 1)) for s in sources]
     bits = {None: 0}
@@ -61,7 +78,8 @@ def pack(sizes: list[int], sources: list, clusters: list, capacity: int) -> list
     return placed
 
 
-def pack_documents(docs: DataFrame, cluster: str | None = None, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
+def pack_documents(docs: DataFrame, cluster: str | None = None, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES,
+                   split_sources: bool = False) -> DataFrame:
     """Pack every document into bins of ``capacity`` characters.
 
     ``cluster`` names the column of duplicate groups; without it, texts that
@@ -92,7 +110,7 @@ def pack_documents(docs: DataFrame, cluster: str | None = None, capacity: int =
         order = sorted(range(len(rows)), key=lambda i: (columns["row"][i], columns["start"][i]))
         sizes, sources, clusters = ([columns[c][i] for i in order] for c in ("size", "source", "cluster"))
         placed = [(0, 0)] * len(rows)
-        for i, place in zip(order, pack(sizes, sources, clusters, capacity)):
+        for i, place in zip(order, pack(sizes, sources, clusters, capacity, split_sources)):
             placed[i] = place
         group = rows["group"][0].as_py() << 32
         return pa.table({
@@ -109,4 +127,4 @@ def pack_documents(docs: DataFrame, cluster: str | None = None, capacity: int =
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 8,192 characters."""
-    return pack_documents(read_table(spark, folder, "documents"))
+    return pack_documents(read_table(spark, folder, "documents"), split_sources=True)

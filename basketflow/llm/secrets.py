@@ -170,13 +170,14 @@ def _secrets(model: RandomForestClassificationModel | float, docs: DataFrame, pa
 def train_on_documents(docs: DataFrame, sample: int = 20_000) -> RandomForestClassificationModel | float:
     """Fit the forest on the labelled findings of all documents, at most about ``sample`` of each label.
 
-    Each label is drawn on its own, so the forest also sees secrets that are rare.
+    Each label is drawn on its own, so the forest also sees secrets that are rare. The draw is a hash of the finding.
     """
-    findings = saved(label_by_format(find_candidates(docs)).select("features", "label"), "labelled-findings")
+    drawn = F.pmod(F.xxhash64("doc_id", "token", "position"), F.lit(1 << 30)) / float(1 << 30)
+    findings = saved(label_by_format(find_candidates(docs)).select("features", "label", drawn.alias("draw")), "labelled-findings")
     share = F.lit(1.0)
     for row in findings.groupBy("label").count().collect():
         share = F.when(F.col("label") == row["label"], sample / row["count"]).otherwise(share)
-    return train_forest(findings.where(F.rand(5) < share).persist())
+    return train_forest(findings.where(F.col("draw") < share).persist())
 
 
 def redact_secrets(docs: DataFrame, model: RandomForestClassificationModel | float) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Rows are ordered by a hash of their text, so equal texts lie side by side. A
 sample in which a row's chance grows with its size gives splitters between
-ranges of about equal size. Each range is then measured exactly; where a range
+ranges of about equal size. Half of the chance is the same for every row, so
+that no range is overfull with very short texts. Each range is then measured exactly; where a range
 crosses the border of a shard, or holds more than one shard's share, it is
 subdivided at the exact byte. Only DataFrame operations run.
 
@@ -58,10 +59,11 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, range_rows: int = RANGE
     if not total["rows"]:
         return rows.select("doc_id", "size", "text_crc32", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
     ranges = max(shards, total["rows"] // range_rows)
-    # A row is drawn with a chance in proportion to its size, by a hash of its key.
+    # Rows are drawn by a hash of their key.
     wanted = ranges * SAMPLES_PER_RANGE
     draw = F.pmod(F.xxhash64(F.lit("draw"), "key"), F.lit(1 << 30)) / float(1 << 30)
-    sample = [r["key"] for r in rows.where(draw < F.col("size") * (wanted / total["size"])).select("key").sort("key").toLocalIterator()]
+    chance = F.col("size") * (wanted / 2 / total["size"]) + wanted / 2 / total["rows"]
+    sample = [r["key"] for r in rows.where(draw < chance).select("key").sort("key").toLocalIterator()]
     splitters = sorted({sample[len(sample) * i // ranges] for i in range(1, ranges)}) if sample else []
 
     placed = rows.withColumn("range", _range_of(F.col("key"), splitters))

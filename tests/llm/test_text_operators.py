@@ -170,6 +170,27 @@ def test_tightest_compatible_bin_is_used():
     assert placed == [(0, 0), (1, 0), (1, 5), (0, 6)]
 
 
+def test_sequences_stay_full_with_one_large_source():
+    rng = random.Random(15)
+    sizes = [rng.randint(1, 400) for _ in range(2000)]
+    for share in (0.1, 0.5, 0.9):
+        sources = ["large" if rng.random() < share else f"s{rng.randrange(40)}" for _ in sizes]
+        placed = packing.pack(sizes, sources, [None] * len(sizes), 1000, split_sources=True)
+        assert sum(sizes) > 0.9 * 1000 * len({b for b, _ in placed})
+
+
+def test_many_empty_texts_spread_over_ranges(spark, monkeypatch):
+    ranges = []
+    real = sharding._range_of
+    monkeypatch.setattr(sharding, "_range_of", lambda key, splitters: ranges.append(splitters) or real(key, splitters))
+    texts = [None] * 3000 + ["x" * 2000] * 100
+    placed = sharding.assign_shards(docs_of(spark, texts), shards=4, range_rows=100).toPandas()
+    # Equal texts share the first half of their key.
+    assert len(ranges[0]) > 20 and max(Counter(key[:16] for key in ranges[0]).values()) > 10
+    sizes = placed.groupby("shard")["size"].sum()
+    assert sizes.max() - sizes.min() <= 2001 and len(placed) == 3100
+
+
 PATTERNS = {
     0: r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", 1: r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     2: r"[0-9]([\x20-]?[0-9])+", 3: r"\+[0-9][\x20().0-9-]+[0-9]",
