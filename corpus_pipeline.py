@@ -36,7 +36,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the remaining documents into training sequences."""
-    return packing.pack_documents(docs)
+    return packing.pack_documents(docs, split_sources=True)
 
 
 STAGES = [
