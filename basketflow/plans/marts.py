@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow import session
-from basketflow.operators import marts
+from basketflow.operators import marts, retention, revenue
 from basketflow.operators.enrich import latest_order_headers
 from basketflow.operators.mart_groups import LineGroups
 from basketflow.sources import tables
@@ -147,3 +147,11 @@ def inventory_of(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("last_refresh", F.lit(last).cast("timestamp"))
+
+
+def department_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.department_revenue_daily(_lines(spark, data_dir), tables.read_table(spark, data_dir, "prices"))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.customer_retention(_lines(spark, data_dir))

@@ -10,7 +10,7 @@ import os
 
 import duckdb
 
-TABLES = ("departments", "aisles", "products", "order_headers", "order_messages", "order_lines", "stored_profiles")
+TABLES = ("departments", "aisles", "products", "order_headers", "order_messages", "order_lines", "stored_profiles", "prices")
 
 
 def data_root() -> str:
