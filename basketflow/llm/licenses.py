@@ -5,6 +5,8 @@ templates have the same three words. Matches of one passage share the offset
 between document and template: they lie on one diagonal. Votes are counted by
 diagonal, neighbouring diagonals (a word added or left out) are merged, and a
 merged span counts if it covers enough of the template within a fitting length.
+Some licenses are worded alike but for a word; where notices of several fit one
+passage, the one it covers best counts.
 
 Words are numbered by the templates' vocabulary, so a run's key stands for
 exactly these words, and a run with a word that no template has can be left out
@@ -44,6 +46,10 @@ NOTICES = [
     ("apache-2", "licensed under the apache license version 2 0 you may not use this file except in compliance with the license"),
     ("gpl-3", "licensed under the gnu general public license version 3"),
     ("gpl-3", "redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3"),
+    ("lgpl-3", "licensed under the gnu lesser general public license version 3"),
+    ("lgpl-3", "redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3"),
+    ("agpl-3", "licensed under the gnu affero general public license version 3"),
+    ("agpl-3", "redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license"),
     ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license"),
@@ -108,14 +114,17 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: l
         .withColumn("new", (F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(by_row) > SLACK)).cast("int"))
         .withColumn("span", F.sum(F.coalesce("new", F.lit(0))).over(by_row.rowsBetween(Window.unboundedPreceding, 0)))
     )
+    # Notices that begin this close to each other are readings of one passage.
+    passage = Window.partitionBy("row").orderBy("start").rangeBetween(-2 * SLACK, 2 * SLACK)
     spans = (
         diagonals.groupBy("row", "doc_id", "n_words", "template", "label", "exact", "runs", "span")
         .agg(F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("end").alias("end"))
         .withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.col("runs")))
+        .withColumn("best", F.max(F.when(~F.col("exact"), F.col("share"))).over(passage))
         .withColumn(
             "verified",
             F.when(F.col("exact"), F.col("votes") == F.col("runs"))
-            .otherwise((F.col("share") >= COVERAGE) & (F.col("end") - F.col("start") < F.col("runs") + 2 * SLACK)),
+            .otherwise((F.col("share") >= COVERAGE) & (F.col("share") == F.col("best")) & (F.col("end") - F.col("start") < F.col("runs") + 2 * SLACK)),
         )
     )
     base = F.col("verified") & F.col("exact")

@@ -269,6 +269,26 @@ def test_personal_data_learns_from_certain_spans(spark, odd):
     assert odd.select(personal_data.personal_data(judge)).count() == odd.count()
 
 
+def test_licenses_that_differ_by_a_word_are_told_apart(spark):
+    names = {"gpl-3": "GNU General", "lgpl-3": "GNU Lesser General", "agpl-3": "GNU Affero General"}
+    texts = [f"It is licensed under the {name} Public License, version 3." for name in names.values()]
+    texts += [f"You can redistribute it and/or modify it under the terms of the {name} Public License as published by the Free Software Foundation, either version 3" for name in names.values()]
+    texts.append(" and ".join(texts[:3]))
+    got = {r.doc_id: r.labels for r in licenses.find_licenses(docs_of(spark, texts)).collect()}
+    assert [got[i] for i in range(7)] == [*names, *names, "agpl-3,gpl-3,lgpl-3"]
+
+
+def test_base_labels_match_a_word_by_word_scan(spark):
+    rng = random.Random(17)
+    parts = ["under", "the", "MIT", "license", "Apache License", "version 2", "CC-BY-NC", "cc by", "nc", "under the mit license", "x"]
+    texts = [" ".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(150)]
+    for r in licenses.find_licenses(docs_of(spark, texts)).collect():
+        found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", texts[r.doc_id].lower())
+        places = [(i, label) for phrase, label in licenses.PHRASES.items() for i in range(len(found)) if found[i : i + len(phrase.split())] == phrase.split()]
+        expected = (len(found), len(places), min(places, default=(None,))[0], max(places, default=(None,))[0], ",".join(sorted({x for _, x in places})))
+        assert (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) == expected
+
+
 def test_licenses(spark, odd):
     texts = ["Released under the MIT License.", "Apache License, Version 2.0; apache license version 2", "under CC BY-NC 4.0", "the mit license",
              "Permission is hereby granted, free of charge, to any other person obtaining a copy of this software and its associated documentation files"]
