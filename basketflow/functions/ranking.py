@@ -34,7 +34,7 @@ def global_rank(df: DataFrame, order_cols: list, name: str = "rank") -> DataFram
     local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
     return (
         pos.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + local + 1).cast("int"))
+        .withColumn(name, F.col("_offset") + local + 1)
         .drop("_part", "_mono", "_offset")
     )
 
