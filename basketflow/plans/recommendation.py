@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow import session
-from basketflow.operators import marts, model, recommend
+from basketflow.operators import hits, marts, model, next_basket, recommend, segments
 from basketflow.plans import training
-from basketflow.sources import tables
+from basketflow.sources import messages, tables
 
 
 def _marts(spark: SparkSession, data_dir: str):
@@ -79,3 +79,31 @@ def recommend_for_customers(spark: SparkSession, data_dir: str, model_dir: str,
 
 def recommendation_quality(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     return recommend.recommendation_quality(recommend_products(spark, data_dir, model_dir=model_dir))
+
+
+def recommendation_hits(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Recommended products that customers bought in the orders since, beside the hits of best sellers."""
+    profiles, stats = _marts(spark, data_dir)
+    recommended = recommend_products(spark, data_dir, model_dir=model_dir).select("user_id", "product_id")
+    events = messages.decode_order_messages(tables.order_messages(spark, data_dir))
+    bought = hits.bought_products(events, tables.order_headers(spark, data_dir)).checkpoint()
+    return hits.recommendation_hits(recommended, bought, profiles, stats)
+
+
+def predict_next_basket(spark: SparkSession, data_dir: str, n: int = 10, model_dir: str | None = None) -> DataFrame:
+    """The ``n`` products each customer is likeliest to buy again next; the model is fitted and published in ``model_dir``."""
+    session.prepare(spark)
+    session.ensure_checkpoint_dir(spark)
+    held = next_basket.held_products(tables.order_lines(spark, data_dir)).checkpoint()
+    fitted = next_basket.fit(held)
+    if fitted is not None:
+        folder = session.run_folder(spark, "next-basket-model")
+        fitted.write().save(folder)
+        model.publish_model(spark, model_dir or f"{folder}-store", folder)
+    return next_basket.predict(held, fitted, n)
+
+
+def segment_customers(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    session.prepare(spark)
+    session.ensure_checkpoint_dir(spark)
+    return segments.segment_customers(marts.customer_profile_core(tables.order_lines(spark, data_dir)), k)
