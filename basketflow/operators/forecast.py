@@ -47,14 +47,12 @@ def department_demand_weekly(lines: DataFrame) -> DataFrame:
     pair = ["department", "aisle"]
     weekly = lines.groupBy(*pair, F.to_date(F.date_trunc("week", "event_time")).alias("week_start")).agg(
         F.count(F.lit(1)).alias("lines"), F.countDistinct("order_id").alias("order_count")
-    )
-    bounds = lines.agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).select(
-        *[F.to_date(F.date_trunc("week", c)).alias(c) for c in ("lo", "hi")]
-    ).first()
+    ).checkpoint()
+    bounds = weekly.agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi")).first()
     if bounds["lo"] is None:
         return weekly
     weeks = F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]), F.expr("INTERVAL 7 DAY"))
-    grid = lines.select(*pair).distinct().select(*pair, F.explode(weeks).alias("week_start"))
+    grid = weekly.select(*pair).distinct().select(*pair, F.explode(weeks).alias("week_start"))
     same = [F.col(f"g.{c}").eqNullSafe(F.col(f"w.{c}")) for c in [*pair, "week_start"]]
     return grid.alias("g").join(weekly.alias("w"), same, "left").select(
         "g.department", "g.aisle", "g.week_start",

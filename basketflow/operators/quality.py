@@ -43,7 +43,11 @@ def completeness(df: DataFrame, present: dict[str, Column], name_col: str, thres
     aggs = [F.count(F.lit(1)).alias("_total")] + [
         F.count_if(cond).alias(f"_nn{i}") for i, cond in enumerate(present.values())
     ]
-    one = df.agg(*aggs)
+    return _rated(df.agg(*aggs), list(present), name_col, threshold)
+
+
+def _rated(one: DataFrame, present: list[str], name_col: str, threshold: float) -> DataFrame:
+    """A row per check from the one row of counts ``_total``, ``_nn0``, ``_nn1`` and so on."""
     rows = F.array(
         *[
             F.struct(F.lit(i).alias("_pos"), F.lit(name).alias(name_col), F.col(f"_nn{i}").alias("non_null"))
@@ -88,9 +92,9 @@ def raw_event_completeness(messages: DataFrame, threshold: float = ACCEPTABLE_PE
     return completeness(parsed, present, "field", threshold)
 
 
-def oversized_baskets(lines: DataFrame, threshold: int = 50, k: int | None = 10) -> DataFrame:
-    """(order_id, user_id) groups with more than ``threshold`` lines, largest first."""
-    groups = lines.groupBy("order_id", "user_id").agg(F.count(F.lit(1)).alias("line_count"))
+def oversized_baskets(lines: DataFrame, threshold: int = 50, k: int | None = 10, each: Column | int = 1) -> DataFrame:
+    """(order_id, user_id) groups with more than ``threshold`` lines, largest first; a row stands for ``each`` lines."""
+    groups = lines.groupBy("order_id", "user_id").agg(F.sum(F.lit(each)).alias("line_count"))
     big = groups.where(F.col("line_count") > threshold)
     order = [F.col("line_count").desc(), F.col("order_id").asc(), F.col("user_id").asc()]
     if k is None:
@@ -104,9 +108,9 @@ HAVING count(*) > 50 ORDER BY line_count DESC, order_id, user_id LIMIT 10
 """
 
 
-def hyperactive_customers(lines: DataFrame, threshold: int = 100, k: int | None = 10) -> DataFrame:
-    """Users with more than ``threshold`` distinct orders, busiest first."""
-    pairs = lines.groupBy("user_id", "order_id").agg(F.count(F.lit(1)).alias("_n"))
+def hyperactive_customers(lines: DataFrame, threshold: int = 100, k: int | None = 10, each: Column | int = 1) -> DataFrame:
+    """Users with more than ``threshold`` distinct orders, busiest first; a row stands for ``each`` lines."""
+    pairs = lines.groupBy("user_id", "order_id").agg(F.sum(F.lit(each)).alias("_n"))
     users = pairs.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("order_count"), F.sum("_n").cast("long").alias("line_count")
     )
@@ -157,3 +161,43 @@ FROM order_lines GROUP BY 1 ORDER BY 1
 """
 
 RAW_EVENT_COMPLETENESS_FIELDS = PAYLOAD_FIELDS
+
+
+class PageCounts:
+    """What the quality page needs of the facts, counted in one scan.
+
+    ``orders`` has a row for each order, customer and date, and ``products`` one
+    for each product; ``lines`` says how many fact lines a row stands for. All
+    checks then read these counts, which are far fewer than the facts.
+    """
+
+    def __init__(self, facts: DataFrame):
+        order = [F.col("order_id"), F.col("user_id"), F.to_date("event_time").alias("event_date")]
+        keyed = facts.select(*order, "product_id", "event_time")
+        keys = ["order_id", "user_id", "event_date", "product_id"]
+        counts = keyed.groupingSets([keys[:3], keys[3:]], *keys).agg(
+            F.grouping("product_id").alias("by_order"), F.count(F.lit(1)).alias("lines"),
+            F.min("event_time").alias("first_event"), F.max("event_time").alias("event_time"),
+        ).checkpoint()
+        self.orders = counts.where("by_order = 1").drop("product_id", "by_order")
+        self.products = counts.where("by_order = 0").select("product_id", "lines")
+
+    def quality_overview(self) -> DataFrame:
+        """As the function ``quality_overview``."""
+        products = self.products.agg(F.count("product_id").alias("products")).first()[0]
+        return self.orders.agg(
+            F.coalesce(F.sum("lines"), F.lit(0)).alias("total_lines"),
+            F.count_distinct("order_id").alias("orders"),
+            F.count_distinct("user_id").alias("users"),
+            F.lit(products).alias("products"),
+            F.min("first_event").alias("first_event"),
+            F.max("event_time").alias("last_event"),
+        )
+
+    def column_completeness(self, threshold: float = ACCEPTABLE_PERCENT) -> DataFrame:
+        """As the function ``column_completeness``, for the key columns."""
+        filled = lambda c: F.coalesce(F.sum(F.when(F.col(c).isNotNull(), F.col("lines"))), F.lit(0))
+        product = self.products.agg(filled("product_id")).first()[0]
+        present = [F.lit(product) if c == "product_id" else filled(c) for c in KEY_COLUMNS]
+        total = F.coalesce(F.sum("lines"), F.lit(0)).alias("_total")
+        return _rated(self.orders.agg(total, *[p.alias(f"_nn{i}") for i, p in enumerate(present)]), list(KEY_COLUMNS), "column_name", threshold)

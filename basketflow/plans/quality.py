@@ -50,36 +50,26 @@ def quality_page(spark: SparkSession, data_dir: str, as_of: dt.datetime | None =
                  basket_threshold: int = 50, customer_threshold: int = 100) -> DataFrame:
     """All checks of the quality page as one long table: section, metric, value.
 
-    The page's six checks run over one cached projection of the facts; each
-    result is flattened to (section, item, metric, value) text rows and the
-    whole page is written as one table under the workspace.
+    The facts are read once, into counts that all six checks share. Each result
+    is flattened to (section, item, metric, value) text rows, and the whole page
+    is written as one table under the workspace.
     """
-    lines = _lines(spark, data_dir).select("order_id", "user_id", "product_id", "event_time").persist()
-    try:
-        parts = {
-            "overview": quality.quality_overview(lines),
-            "completeness": quality.column_completeness(lines),
-            "oversized_baskets": quality.oversized_baskets(lines, basket_threshold),
-            "hyperactive_customers": quality.hyperactive_customers(lines, customer_threshold),
-            "daily_orders": quality.daily_orders(lines),
-            "freshness": quality.freshness(lines, as_of),
-        }
-        out = None
-        for name, df in parts.items():
-            item_cols = {
-                "completeness": "column_name",
-                "oversized_baskets": "order_id",
-                "hyperactive_customers": "user_id",
-                "daily_orders": "event_date",
-            }
-            item = F.col(item_cols[name]).cast("string") if name in item_cols else F.lit(None).cast("string")
-            metrics = [c for c in df.columns if c != item_cols.get(name)]
-            kv = F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("string").alias("value")) for c in metrics])
-            flat = df.select(F.lit(name).alias("section"), item.alias("item"), F.inline(kv))
-            out = flat if out is None else out.unionByName(flat)
-        # Written once, so the page is one consistent snapshot and the cache can go.
-        path = session.run_folder(spark, "quality-page")
-        out.write.parquet(path)
-        return spark.read.parquet(path)
-    finally:
-        lines.unpersist()
+    session.ensure_checkpoint_dir(spark)
+    counts = quality.PageCounts(_lines(spark, data_dir))
+    lines = F.col("lines")
+    parts = {
+        "overview": (counts.quality_overview(), None),
+        "completeness": (counts.column_completeness(), "column_name"),
+        "oversized_baskets": (quality.oversized_baskets(counts.orders, basket_threshold, each=lines), "order_id"),
+        "hyperactive_customers": (quality.hyperactive_customers(counts.orders, customer_threshold, each=lines), "user_id"),
+        "daily_orders": (quality.daily_orders(counts.orders), "event_date"),
+        "freshness": (quality.freshness(counts.orders, as_of), None),
+    }
+    out = None
+    for name, (df, item) in parts.items():
+        metrics = [F.struct(F.lit(c).alias("metric"), F.col(c).cast("string").alias("value")) for c in df.columns if c != item]
+        flat = df.select(F.lit(name).alias("section"), (F.col(item) if item else F.lit(None)).cast("string").alias("item"), F.inline(F.array(*metrics)))
+        out = flat if out is None else out.unionByName(flat)
+    path = session.run_folder(spark, "quality-page")
+    out.write.parquet(path)
+    return spark.read.parquet(path)

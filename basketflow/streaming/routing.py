@@ -1,18 +1,16 @@
 """Routing order events that arrive as CSV or JSON files onto the order-line topic.
 
-Both file streams are read with the fixed event schema, unioned, and turned
-into topic records (key = order id, value = JSON payload). On a cluster the
-records go to Kafka; here a Parquet mirror of the topic can receive them, with
-offsets assigned per micro-batch in a stable order.
+Both file streams are read with the fixed event schema, unioned, turned into
+topic records and handed to Kafka, which assigns partitions and offsets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketflow.sources.topic import TOPIC
+from basketflow.sources.topic import TOPIC, write_topic
 
 EVENT_FILE_SCHEMA = T.StructType([
     T.StructField("order_id", T.LongType()),
@@ -22,8 +20,6 @@ EVENT_FILE_SCHEMA = T.StructType([
     T.StructField("event_time", T.StringType()),
 ])
 
-OFFSET_STRIDE = 1_000_000_000
-
 
 def event_file_streams(spark: SparkSession, csv_dir: str | None, json_dir: str | None,
                        max_files_per_trigger: int = 10) -> DataFrame:
@@ -46,39 +42,12 @@ def event_file_streams(spark: SparkSession, csv_dir: str | None, json_dir: str |
     return out
 
 
-def to_records(events: DataFrame, partitions: int) -> DataFrame:
-    payload = F.to_json(F.struct("order_id", "product_id", "add_to_cart_order", "reordered", "event_time", F.col("source_format").alias("source")))
-    return events.select(
-        F.lit(TOPIC).alias("topic"),
-        F.pmod(F.xxhash64("order_id"), F.lit(partitions)).cast("int").alias("partition"),
-        F.col("order_id").cast("string").cast("binary").alias("key"),
-        payload.cast("binary").alias("value"),
-        "order_id", "product_id", "event_time",
-    )
-
-
-def mirror_writer(out_dir: str, partitions: int):
-    """``foreachBatch`` function appending records to a Parquet topic mirror, idempotent per batch."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rec = to_records(batch, partitions)
-        w = Window.partitionBy("partition").orderBy("event_time", "order_id", "product_id", "value")
-        out = rec.select(
-            "topic", "partition",
-            (F.lit(int(batch_id) * OFFSET_STRIDE) + F.row_number().over(w) - 1).cast("long").alias("offset"),
-            F.current_timestamp().alias("timestamp"), "key", "value",
-        )
-        (out.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out_dir))
-
-    return write
+def to_records(events: DataFrame) -> DataFrame:
+    """Events as topic records: ``key`` is the order id as text, ``value`` the JSON payload, which names its source."""
+    payload = F.struct("order_id", "product_id", "add_to_cart_order", "reordered", "event_time", F.col("source_format").alias("source"))
+    return events.select(F.col("order_id").cast("string").cast("binary").alias("key"), F.to_json(payload).cast("binary").alias("value"))
 
 
-def start_routing(spark: SparkSession, events: DataFrame, out_dir: str, checkpoint: str, partitions: int = 6,
-                  trigger: dict | None = None):
-    return (
-        events.writeStream.foreachBatch(mirror_writer(out_dir, partitions))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+def start_routing(events: DataFrame, servers: str, checkpoint: str, topic: str = TOPIC, trigger: dict | None = None):
+    """Publish the events of new files to ``topic`` on Kafka."""
+    return write_topic(to_records(events), servers, checkpoint, topic, trigger)
