@@ -88,7 +88,9 @@ def close_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE, spare_block
         F.when((F.lit(i) <= F.col("last")) & (differing.bitwiseAND(F.lit(_signed(m))) == 0), 1).otherwise(0)
         for i, m in enumerate(masks)
     )
-    l, r = left.alias("l"), right.alias("r")
+    # The planner takes the keys for as small as the fingerprints that they were made from, and
+    # would gather them in one place; a merge join keeps them spread over the tasks.
+    l, r = left.alias("l"), right.hint("merge").alias("r")
     return l.join(
         r,
         (F.col("l.choice") == F.col("r.choice")) & (F.col("l.bits") == F.col("r.bits")) & (F.col("a") < F.col("b"))
