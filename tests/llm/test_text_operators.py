@@ -53,6 +53,15 @@ def test_fingerprints_follow_the_definition():
         assert near_duplicates.simhash(text) % (1 << 64) == plain_fingerprint(text)
 
 
+def test_block_keys_of_fingerprints_are_never_gathered_in_one_place(spark, capsys):
+    """Each fingerprint has dozens of keys, so a small file of fingerprints makes a large join."""
+    path = run_folder(spark, "few-fingerprints")
+    spark.range(1000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(path)
+    near_duplicates.close_pairs(spark.read.parquet(path)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicate_groups_match_all_pairs(spark):
     rng = random.Random(5)
     prints = []
