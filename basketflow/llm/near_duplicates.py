@@ -101,7 +101,7 @@ def close_pairs(prints: DataFrame, max_distance: int = MAX_DISTANCE, spare_block
 def duplicate_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Map each distinct ``fingerprint`` to the ``root`` fingerprint of its group."""
     distinct = prints.select("fingerprint").distinct()
-    groups = connected_components(close_pairs(distinct, max_distance))
+    groups = connected_components(close_pairs(distinct, max_distance)).hint("merge")
     return distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
         "fingerprint", F.coalesce("root", "fingerprint").alias("root")
     )
@@ -120,7 +120,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     # Copies are reduced to one row per fingerprint before groups are formed.
     first = marks.groupBy("fingerprint").agg(best)
     keep = (
-        first.join(duplicate_groups(marks, max_distance), "fingerprint")
+        first.join(duplicate_groups(marks, max_distance).hint("merge"), "fingerprint")
         .groupBy("root").agg(F.min("best").alias("best"))
         .select(F.col("best.row").alias(row))
     )
@@ -128,13 +128,17 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's fingerprint and the smallest ``doc_id`` of its near-duplicate group."""
+    """Every document's fingerprint and the smallest ``doc_id`` of its near-duplicate group.
+
+    The joined tables have about a row for each document, so merge joins keep
+    them spread over the tasks; the planner would gather them in the driver.
+    """
     docs = read_table(spark, folder, "documents")
     marks = saved(docs.select("doc_id", fingerprint().alias("fingerprint")), "fingerprints")
     lowest = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    groups = saved(lowest.join(duplicate_groups(marks), "fingerprint"), "groups")
+    groups = saved(lowest.join(duplicate_groups(marks).hint("merge"), "fingerprint"), "groups")
     named = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    members = groups.select("fingerprint", "root").join(named, "root").select("fingerprint", "component_id")
-    return marks.join(members, "fingerprint").select(
+    members = groups.select("fingerprint", "root").join(named.hint("merge"), "root").select("fingerprint", "component_id")
+    return marks.join(members.hint("merge"), "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )

@@ -62,6 +62,13 @@ def test_block_keys_of_fingerprints_are_never_gathered_in_one_place(spark, capsy
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_documents_and_their_groups_are_joined_without_gathering_them(spark, tmp_path, capsys):
+    spark.createDataFrame([(i, f"made up text {i // 2}") for i in range(20)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    near_duplicates.near_duplicate_groups(spark, str(tmp_path)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+
+
 def test_near_duplicate_groups_match_all_pairs(spark):
     rng = random.Random(5)
     prints = []
