@@ -27,3 +27,9 @@ def test_recommendations_train_on_the_marts_that_they_score(steps):
     with pytest.raises(Trained):
         recommendation.recommend_products(None, "")
     assert steps == ["computed", ("profiles", "stats")]
+
+
+def test_hits_are_checked_with_the_marts_of_the_recommendations(steps):
+    with pytest.raises(Trained):
+        recommendation.recommendation_hits(None, "")
+    assert steps == ["computed", ("profiles", "stats")]
