@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from basketflow.operators import features, model, recommend
+from basketflow.operators import features, forest, model, recommend
 from basketflow.schemas import BASE_FEATURES
 
 STATS = "product_id long, product_name string, department string, sales long, avg_cart_position double"
@@ -35,3 +36,11 @@ def test_block_scores_equal_the_model_and_best_are_the_first(spark):
     best = recommend.score_pairs(fitted, profiles, stats, minimum=5, best=6).collect()
     first = {u: sorted((-p, i) for (v, i), p in got.items() if v == u)[:6] for u in range(13)}
     assert {u: sorted((-r.probability, r.product_id) for r in best if r.user_id == u) for u in range(13)} == first
+
+
+def test_customers_between_the_same_cuts_are_scored_once():
+    trees = [forest.Tree([(0, 5.0, 1, 2), None, None], np.array([0j, 1 + 0j, 1j]))]
+    customers = np.array([[value] + [0.0] * 8 for value in (1.0, 5.0, 6.0, 9.0, float("nan"))])
+    kinds, kind = forest._kinds(trees, customers, of_customer=True)
+    assert len(kinds) == 2 and kind.tolist() == [0, 0, 1, 1, 1]
+    assert forest.probabilities(trees, customers, np.zeros((3, 9))).tolist() == [[0.0] * 3] * 2 + [[1.0] * 3] * 3
