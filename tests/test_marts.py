@@ -74,3 +74,9 @@ def test_approximate_top_products_keep_their_error_bound(spark):
         total, fifth = sum(own.values()), sorted(own.values(), reverse=True)[:5][-1] if len(own) >= 5 else 0
         assert all(abs(t["line_count"] - own[t["product_name"]]) <= 0.01 * total for t in r["top"])
         assert {n for n, c in own.items() if c > fifth + 0.02 * total} <= {t["product_name"] for t in r["top"]}
+
+
+def test_lines_enter_the_department_mart_once_for_each_count(spark, capsys):
+    lines = spark.createDataFrame([], "order_id long, product_id long, user_id long, department string, reordered int")
+    marts.department_performance(lines).explain()
+    assert "Expand" not in capsys.readouterr().out
