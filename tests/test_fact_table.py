@@ -1,6 +1,7 @@
 """The fact table that is queried by name, and restating stored facts."""
 
 import datetime as dt
+import re
 import uuid
 
 from basketflow.operators import enrich
@@ -55,3 +56,10 @@ def test_named_table_keeps_every_row(spark):
     got = spark.sql(f"SELECT * FROM {name}")
     assert got.columns == FACT_COLUMNS
     assert sorted(map(str, got.collect())) == sorted(map(str, rows.collect() + rows.where("order_id = 2").collect()))
+
+
+def test_restating_deals_out_the_lines_by_order_once(spark, capsys):
+    lines = spark.createDataFrame([], FACT_SCHEMA)
+    enrich.restate_facts(lines, spark.createDataFrame([], HEADERS), spark.createDataFrame([], DIMENSION)).explain()
+    plan = capsys.readouterr().out
+    assert not re.search(r"hashpartitioning\(order_id#\d+L, product_id", plan)
