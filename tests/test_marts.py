@@ -80,3 +80,9 @@ def test_lines_enter_the_department_mart_once_for_each_count(spark, capsys):
     lines = spark.createDataFrame([], "order_id long, product_id long, user_id long, department string, reordered int")
     marts.department_performance(lines).explain()
     assert "Expand" not in capsys.readouterr().out
+
+
+def test_groups_hold_only_what_their_marts_need(spark):
+    groups = LineGroups(tables.order_lines(spark, oracle.data_dir("sf0.001")), run_folder(spark, "groups"))
+    assert groups.part("order_product").columns == ["order_id", "product_id", "lines"]
+    assert groups.part("order_department").columns == ["order_id", "department", "lines", "reordered"]
