@@ -10,7 +10,7 @@ from basketflow.operators.mart_groups import LineGroups
 from basketflow.plans import marts as jobs
 from basketflow.session import run_folder
 from basketflow.sources import tables
-from basketflow.sources.store import VersionedTable
+from basketflow.sources.store import VersionedTable, upsert
 from tests import oracle
 
 MARTS = ["customer_profiles", "product_stats", "department_performance", "temporal_patterns"]
@@ -86,3 +86,23 @@ def test_groups_hold_only_what_their_marts_need(spark):
     groups = LineGroups(tables.order_lines(spark, oracle.data_dir("sf0.001")), run_folder(spark, "groups"))
     assert groups.part("order_product").columns == ["order_id", "product_id", "lines"]
     assert groups.part("order_department").columns == ["order_id", "department", "lines", "reordered"]
+
+
+def test_lines_are_shuffled_once_for_the_sizes_and_groups_of_orders(spark, capsys):
+    groups = LineGroups(tables.order_lines(spark, oracle.data_dir("sf0.001")), run_folder(spark, "groups"))
+    groups._baskets("order_department").explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_upsert_computes_the_new_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(key):
+        computed.add(1)
+        return key
+
+    rows = spark.range(5).select(F.udf(seen, "long")("id").alias("id"))
+    store = VersionedTable(spark, run_folder(spark, "store"))
+    assert upsert(store, rows, ["id"])["inserted"] == 5
+    assert computed.value == 5
+    assert upsert(store, rows.where("id < 0"), ["id"])["version"] == 1
